@@ -14,7 +14,8 @@ from cubeframe.operators import audit
 from cubeframe.operators.cube import table_profile
 from cubeframe.plans.context import CubeTables
 from cubeframe.session import shared_folder
-from cubeframe.sources.cells import CELL_COLUMNS, DIMS, write_current_table
+from cubeframe.sources.cells import (CELL_COLUMNS, CURRENT_CELLS_CTE, CURRENT_CELLS_SQL, DIMS,
+                                     write_current_table)
 
 
 def current_table(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -79,4 +80,125 @@ def negative_measures(spark: SparkSession, tables_dir: str) -> DataFrame:
     return negative_audit(CubeTables(spark, tables_dir).current, "table_id")
 
 
-__all__ = ["CELL_COLUMNS", "table_profile"]
+
+# Reference SQL (DuckDB dialect) for the jobs above, one statement per job.
+
+CELL_REVISIONS_SQL = """
+WITH versions AS (
+  SELECT DISTINCT table_id, district, gender, age, origin, time, value, loaded_at, status
+  FROM cube_cells),
+ends AS (
+  SELECT *,
+    first_value(value) OVER first_w AS fv, first_value(loaded_at) OVER first_w AS fl,
+    first_value(value) OVER last_w AS lv, first_value(loaded_at) OVER last_w AS ll
+  FROM versions
+  WINDOW first_w AS (PARTITION BY table_id, district, gender, age, origin, time
+                     ORDER BY loaded_at ASC, value DESC NULLS LAST
+                     ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING),
+         last_w AS (PARTITION BY table_id, district, gender, age, origin, time
+                    ORDER BY loaded_at DESC, value DESC NULLS LAST
+                    ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING))
+SELECT table_id, district, gender, age, origin, time,
+       any_value(fv) AS first_value, any_value(fl) AS first_loaded_at,
+       any_value(lv) AS last_value, any_value(ll) AS last_loaded_at,
+       count(*) AS versions, any_value(lv) - any_value(fv) AS change
+FROM ends
+GROUP BY table_id, district, gender, age, origin, time
+HAVING count(DISTINCT struct_pack(v := value, l := loaded_at)) >= 2
+   AND count(DISTINCT value) + max(CASE WHEN value IS NULL THEN 1 ELSE 0 END) >= 2
+"""
+
+LATE_CELLS_SQL = f"""
+WITH {CURRENT_CELLS_CTE.strip()},
+ends AS (
+  SELECT *, CAST(CAST(CASE
+      WHEN regexp_full_match(time, '[0-9]{{4}}')
+        THEN make_date(CAST(time AS INTEGER) + 1, 1, 1)
+      WHEN regexp_full_match(time, '[0-9]{{4}}Q[1-4]')
+        THEN make_date(CAST(left(time, 4) AS INTEGER), 1, 1)
+             + INTERVAL (3 * CAST(right(time, 1) AS INTEGER)) MONTH
+      WHEN regexp_full_match(time, '[0-9]{{4}}M(0[1-9]|1[0-2])')
+        THEN make_date(CAST(left(time, 4) AS INTEGER), CAST(right(time, 2) AS INTEGER), 1)
+             + INTERVAL 1 MONTH
+    END AS TIMESTAMP) AS TIMESTAMPTZ) AS period_end
+  FROM current_cells)
+SELECT table_id, district, gender, age, origin, time, period_end, loaded_at,
+       CAST(floor((epoch(loaded_at) - epoch(period_end)) / 86400) AS BIGINT) AS lag_days
+FROM ends
+WHERE period_end IS NOT NULL AND epoch(loaded_at) - epoch(period_end) > 150 * 86400
+"""
+
+
+def _totals_sql(dim: str) -> str:
+    others = [d for d in DIMS if d != dim]
+    match = " AND ".join(f"p.{d} IS NOT DISTINCT FROM t.{d}" for d in others)
+    return f"""
+SELECT t.table_id, '{dim}' AS dim, t.district, t.gender, t.age, t.origin, t.time,
+       t.value AS total_value, sum(p.value) AS parts_sum, count(p.table_id) AS n_parts,
+       count(p.table_id) - count(p.value) AS n_null
+FROM current_cells t LEFT JOIN current_cells p
+  ON p.table_id = t.table_id AND p.time = t.time AND {match}
+     AND p.{dim} IS NOT NULL AND p.{dim} <> 'T'
+WHERE t.{dim} = 'T'
+GROUP BY t.table_id, t.district, t.gender, t.age, t.origin, t.time, t.value
+HAVING t.value IS NULL OR count(p.table_id) - count(p.value) > 0
+    OR abs(t.value - coalesce(sum(p.value), 0))
+       > 1e-9 * greatest(abs(t.value), abs(coalesce(sum(p.value), 0)))"""
+
+
+TOTALS_CHECK_SQL = (f"WITH {CURRENT_CELLS_CTE.strip()}\n"
+                    + "\nUNION ALL\n".join(_totals_sql(d) for d in ("district", "gender", "origin")))
+
+CELL_COVERAGE_SQL = f"""
+WITH {CURRENT_CELLS_CTE.strip()},
+counts AS (
+  SELECT table_id, count(DISTINCT district) AS nd, count(DISTINCT gender) AS ng,
+         count(DISTINCT age) AS na, count(DISTINCT origin) AS no, count(DISTINCT time) AS nt,
+         count(*) AS observed, count(*) FILTER (WHERE status = '..') AS suppressed,
+         count(*) FILTER (WHERE value IS NULL) AS null_values
+  FROM current_cells GROUP BY table_id)
+SELECT table_id,
+       CAST((nd > 0)::INTEGER + (ng > 0)::INTEGER + (na > 0)::INTEGER + (no > 0)::INTEGER + 1
+            AS INTEGER) AS n_dims,
+       CAST(greatest(nd, 1) * greatest(ng, 1) * greatest(na, 1) * greatest(no, 1) * nt
+            AS BIGINT) AS possible,
+       observed, suppressed, null_values,
+       observed / (greatest(nd, 1) * greatest(ng, 1) * greatest(na, 1) * greatest(no, 1) * nt)
+         AS density
+FROM counts
+"""
+
+INFER_TYPES_SQL = f"""
+WITH {CURRENT_CELLS_CTE.strip()},
+stacked AS (
+  SELECT table_id, 'district' AS "column", district AS v FROM current_cells UNION ALL
+  SELECT table_id, 'gender', gender FROM current_cells UNION ALL
+  SELECT table_id, 'age', age FROM current_cells UNION ALL
+  SELECT table_id, 'origin', origin FROM current_cells UNION ALL
+  SELECT table_id, 'time', time FROM current_cells)
+SELECT table_id, "column",
+  CASE WHEN coalesce(bool_and(regexp_full_match(v, '-?(0|[1-9][0-9]*)'))
+                       FILTER (WHERE v NOT IN ('', 'NA')), true) THEN 'long'
+       WHEN coalesce(bool_and(regexp_full_match(v, '-?(0|[1-9][0-9]*)([.][0-9]+)?'))
+                       FILTER (WHERE v NOT IN ('', 'NA')), true) THEN 'double'
+       ELSE 'string' END AS type,
+  count(*) FILTER (WHERE v IS NULL OR v IN ('', 'NA')) AS n_null
+FROM stacked
+GROUP BY table_id, "column"
+HAVING count(v) > 0
+"""
+
+UNION_EXTRACTS_SQL = f"""
+WITH {CURRENT_CELLS_CTE.strip()}
+SELECT table_id, district, gender, age, origin, time, value FROM current_cells
+"""
+
+NEGATIVE_AUDIT_SQL = f"""
+WITH {CURRENT_CELLS_CTE.strip()}
+SELECT table_id, count(*) FILTER (WHERE value < 0) AS n_negative,
+       count(*) FILTER (WHERE value IS NULL) AS n_null, min(value) AS min_value,
+       count(*) FILTER (WHERE value < 0) > 0 AS has_negative
+FROM current_cells GROUP BY table_id
+"""
+
+__all__ = ["CELL_COLUMNS", "CURRENT_CELLS_SQL", "table_profile"]

@@ -18,7 +18,8 @@ from cubeframe.operators.labels import choose_language, label_columns
 from cubeframe.operators.selection import Agg, All, Items, Pattern, Top, as_selection
 from cubeframe.plans.context import CubeTables
 from cubeframe.sources import metadata as md
-from cubeframe.sources.cells import DIMS
+from cubeframe.sources.cells import CURRENT_CELLS_CTE, DIMS, TABLE_TOTALS_CTE, eliminated_where
+from cubeframe.sources.metadata import LATEST_META_CTE
 
 
 def eliminate_all(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -188,3 +189,122 @@ def fetch_largest_gender_cube(spark: SparkSession, tables_dir: str) -> DataFrame
     t = CubeTables(spark, tables_dir)
     table_id = t.largest_table(("gender",))
     return fetch(t, table_id, {"gender": ["M", "K"], "time": Top(3)}, lang="en")
+
+
+# Reference SQL (DuckDB dialect) for the jobs above, one statement per job.
+
+_CELLS = f"WITH {CURRENT_CELLS_CTE.strip()},{TABLE_TOTALS_CTE}"
+_CELLS_META = f"{_CELLS},{LATEST_META_CTE}"
+
+ELIMINATE_SQL = f"""{_CELLS}
+SELECT table_id, time, sum(value) AS value
+FROM current_cells JOIN table_totals USING (table_id)
+WHERE {eliminated_where()}
+GROUP BY table_id, time
+"""
+
+SELECT_ITEMS_SQL = f"""{_CELLS}
+SELECT table_id, gender, time, sum(value) AS value
+FROM current_cells JOIN table_totals USING (table_id)
+WHERE gender IN ('M', 'K') AND {eliminated_where('gender')}
+GROUP BY table_id, gender, time
+"""
+
+SELECT_GLOB_SQL = f"""{_CELLS}
+SELECT table_id, age, time, sum(value) AS value
+FROM current_cells JOIN table_totals USING (table_id)
+WHERE age LIKE '%0' AND {eliminated_where('age')}
+GROUP BY table_id, age, time
+"""
+
+SELECT_TOP_SQL = f"""{_CELLS_META},
+periods AS (
+  SELECT table_id, code AS time FROM meta_members WHERE lang = 'en' AND dim = 'time'
+  QUALIFY row_number() OVER (PARTITION BY table_id ORDER BY ordinal DESC) <= 3)
+SELECT table_id, time, sum(value) AS value
+FROM current_cells JOIN table_totals USING (table_id) JOIN periods USING (table_id, time)
+WHERE {eliminated_where()}
+GROUP BY table_id, time
+"""
+
+ROLLUP_MEMBERS_SQL = f"""{_CELLS},
+groups AS (
+  SELECT DISTINCT code, group_code, group_label, group_ordinal FROM member_groupings
+  WHERE grouping = '5-year.agg' AND dim = 'age')
+SELECT table_id, group_code, group_label, group_ordinal, time, sum(value) AS value
+FROM current_cells JOIN table_totals USING (table_id) JOIN groups ON age = code
+WHERE {eliminated_where('age')}
+GROUP BY table_id, group_code, group_label, group_ordinal, time
+"""
+
+
+def _labelled(lang_sql: str, dims: tuple[str, ...] = (*DIMS, "time")) -> tuple[str, str]:
+    """Select list and joins that show each dimension by its label (reference SQL)."""
+    cols = ", ".join(f"coalesce(l_{d}.label, c.{d}) AS {d}" for d in dims)
+    joins = "\n".join(
+        f"LEFT JOIN meta_labels l_{d} ON l_{d}.table_id = c.table_id AND l_{d}.lang = {lang_sql}"
+        f" AND l_{d}.dim = '{d}' AND l_{d}.code = c.{d}" for d in dims)
+    return cols, joins
+
+
+_EN_COLS, _EN_JOINS = _labelled("'en'")
+LABEL_VALUES_SQL = f"""{_CELLS_META}
+SELECT c.table_id, {_EN_COLS}, c.value, c.gender AS gender_code, c.time AS time_code
+FROM current_cells c
+{_EN_JOINS}
+"""
+
+_DA_COLS, _DA_JOINS = _labelled("'da'")
+LABEL_LANGUAGE_SQL = f"""{_CELLS_META}
+SELECT c.table_id, 'da' AS lang, {_DA_COLS}, c.value
+FROM current_cells c
+{_DA_JOINS}
+"""
+
+NAME_COLUMNS_SQL = f"""WITH {LATEST_META_CTE.strip()},
+named AS (
+  SELECT table_id, lang, dim, position,
+         CASE WHEN dim IN ('time') THEN dim ELSE dim_text END AS "column"
+  FROM meta_dims)
+SELECT table_id, lang, dim, position, "column",
+       count(*) OVER (PARTITION BY table_id, lang, "column") > 1 AS clash
+FROM named
+"""
+
+VALIDATE_METADATA_SQL = """
+SELECT table_id, lang, fetched_at, reason IS NULL AS valid, reason
+FROM (SELECT *, CASE
+        WHEN NOT json_valid(payload) OR json_type(payload) <> 'OBJECT' THEN 'unparsable'
+        WHEN NOT json_exists(payload, '$.title') THEN 'no_title'
+        WHEN coalesce(json_type(payload, '$.variables') <> 'ARRAY', true) THEN 'no_variables'
+      END AS reason
+      FROM cube_meta)
+"""
+
+METADATA_MEMBERS_SQL = f"""WITH {LATEST_META_CTE.strip()}
+SELECT table_id, lang, dim, dim_text, position, code, label, ordinal FROM meta_members
+"""
+
+DESCRIBE_DIMENSIONS_SQL = f"""WITH {LATEST_META_CTE.strip()}
+SELECT table_id, lang, title, dim, dim_text, position, eliminable, is_time, codes, labels
+FROM meta_dims
+"""
+
+CUBE_FETCH_SQL = f"""{_CELLS_META},
+pick AS (
+  SELECT table_id FROM current_cells GROUP BY table_id HAVING bool_or(gender IS NOT NULL)
+  ORDER BY count(*) DESC, table_id LIMIT 1),
+periods AS (
+  SELECT code AS time FROM meta_members
+  WHERE lang = 'en' AND dim = 'time' AND table_id = (SELECT table_id FROM pick)
+  QUALIFY row_number() OVER (ORDER BY ordinal DESC) <= 3),
+c AS (
+  SELECT table_id, gender, time, sum(value) AS value
+  FROM current_cells JOIN table_totals USING (table_id)
+  WHERE table_id = (SELECT table_id FROM pick) AND gender IN ('M', 'K')
+    AND time IN (SELECT time FROM periods) AND {eliminated_where('gender')}
+  GROUP BY table_id, gender, time)
+SELECT {_labelled("'en'", ("gender", "time"))[0]}, c.value
+FROM c
+{_labelled("'en'", ("gender", "time"))[1]}
+"""

@@ -89,3 +89,49 @@ def write_current_table(spark: SparkSession, tables_dir: str, out_dir: str) -> D
         .write.mode("overwrite").partitionBy("table_id").parquet(f"{out_dir}/current"))
     written = spark.read.schema(current.schema).parquet(f"{out_dir}/current")
     return written.select(*CELL_COLUMNS)
+
+
+# Reference SQL (DuckDB dialect) for the current cells, used as a common
+# table expression by the reference statements of the cube queries.
+CURRENT_CELLS_CTE = """
+current_cells AS (
+  SELECT table_id, district, gender, age, origin, time, value, status, loaded_at
+  FROM (SELECT *, row_number() OVER (
+          PARTITION BY table_id, district, gender, age, origin, time
+          ORDER BY loaded_at DESC, value DESC NULLS LAST, status DESC NULLS LAST) AS rn
+        FROM cube_cells)
+  WHERE rn = 1)"""
+
+# Per table: whether each dimension stores the total member T.
+TABLE_TOTALS_CTE = """
+table_totals AS (
+  SELECT table_id,
+         coalesce(bool_or(district = 'T'), false) AS t_district,
+         coalesce(bool_or(gender = 'T'), false) AS t_gender,
+         coalesce(bool_or(age = 'T'), false) AS t_age,
+         coalesce(bool_or(origin = 'T'), false) AS t_origin
+  FROM current_cells GROUP BY table_id)"""
+
+
+def eliminated_where(*kept: str) -> str:
+    """SQL condition keeping, in every dimension not in ``kept``, only stored
+    totals when the table has them (reference statements only)."""
+    return " AND ".join(f"(NOT t_{d} OR {d} = 'T')" for d in DIMS if d not in kept) or "TRUE"
+
+
+CURRENT_CELLS_SQL = """
+WITH valid AS (
+  SELECT * FROM cube_cells
+  WHERE regexp_full_match(time, '[0-9]{4}(Q[1-4]|M(0[1-9]|1[0-2]))?')
+    AND (district IS NULL OR regexp_full_match(district, 'A(0[1-9]|1[0-5])|T'))
+    AND (gender IS NULL OR gender IN ('M', 'K', 'T'))
+    AND (age IS NULL OR regexp_full_match(age, '0|[1-9][0-9]?'))
+    AND (origin IS NULL OR origin IN ('N', 'U', 'T'))
+    AND (value IS NULL OR (NOT isnan(value) AND value >= 0)))
+SELECT table_id, district, gender, age, origin, time, value, status, loaded_at
+FROM (SELECT *, row_number() OVER (
+        PARTITION BY table_id, district, gender, age, origin, time
+        ORDER BY loaded_at DESC, value DESC NULLS LAST, status DESC NULLS LAST) AS rn
+      FROM valid)
+WHERE rn = 1
+"""

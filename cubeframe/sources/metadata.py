@@ -117,3 +117,44 @@ def name_columns(dims: DataFrame, code_dims: list[str]) -> DataFrame:
                         .otherwise(F.col("dim_text")).alias("column"))
     w = Window.partitionBy("table_id", "lang", "column")
     return named.withColumn("clash", F.count(F.lit(1)).over(w) > 1)
+
+
+# Reference SQL (DuckDB dialect): the latest valid metadata reply per table and
+# language, its variables and its members, as common table expressions.
+LATEST_META_CTE = """
+latest_meta AS (
+  SELECT table_id, lang, fetched_at, payload
+  FROM (SELECT *, row_number() OVER (
+          PARTITION BY table_id, lang ORDER BY fetched_at DESC, payload DESC) AS rn
+        FROM cube_meta
+        WHERE json_valid(payload) AND json_type(payload) = 'OBJECT'
+          AND json_exists(payload, '$.title')
+          AND coalesce(json_type(payload, '$.variables') = 'ARRAY', false))
+  WHERE rn = 1),
+meta_vars AS (
+  SELECT table_id, lang, payload ->> '$.title' AS title, i + 1 AS position,
+         json_extract(payload, '$.variables[' || i || ']') AS v
+  FROM (SELECT *, unnest(range(CAST(json_array_length(payload, '$.variables') AS BIGINT))) AS i
+        FROM latest_meta)),
+meta_dims AS (
+  SELECT table_id, lang, title, v ->> '$.code' AS dim, v ->> '$.text' AS dim_text,
+         CAST(position AS INTEGER) AS position,
+         CASE json_type(v, '$.elimination')
+           WHEN 'BOOLEAN' THEN (v ->> '$.elimination') = 'true'
+           WHEN 'VARCHAR' THEN lower(trim(v ->> '$.elimination')) IN ('true', 'yes', '1')
+           ELSE false END AS eliminable,
+         coalesce(json_type(v, '$.time') = 'BOOLEAN' AND (v ->> '$.time') = 'true', false) AS is_time,
+         CASE WHEN json_type(v, '$.values') = 'ARRAY'
+              THEN json_extract_string(v, '$.values[*]') END AS codes,
+         CASE WHEN json_type(v, '$.valueTexts') = 'ARRAY'
+              THEN json_extract_string(v, '$.valueTexts[*]') END AS labels
+  FROM meta_vars),
+meta_members AS (
+  SELECT table_id, lang, dim, dim_text, position, codes[k] AS code, labels[k] AS label,
+         CAST(k AS BIGINT) AS ordinal
+  FROM (SELECT *, unnest(range(1, len(codes) + 1)) AS k FROM meta_dims WHERE codes IS NOT NULL)),
+meta_labels AS (
+  SELECT table_id, lang, dim, code, label
+  FROM (SELECT *, row_number() OVER (PARTITION BY table_id, lang, dim, code ORDER BY ordinal) AS rn
+        FROM meta_members)
+  WHERE rn = 1)"""
