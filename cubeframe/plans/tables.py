@@ -17,6 +17,8 @@ from cubeframe.operators import rows
 from cubeframe.operators.labels import label_columns
 from cubeframe.plans.context import CubeTables
 from cubeframe.session import shared_folder
+from cubeframe.sources.cells import CURRENT_CELLS_CTE, TABLE_TOTALS_CTE, eliminated_where
+from cubeframe.sources.metadata import LATEST_META_CTE
 
 GENDER_COLUMNS = ["K", "M", "T"]
 
@@ -204,3 +206,210 @@ def publication_crosstab(spark: SparkSession, tables_dir: str, out_dir: str | No
     result = cells.join(decimals, "col_name").select("district", "col_name", "ordinal", text.alias("cell"))
     table.write.mode("overwrite").parquet(f"{out_dir}/wide")
     return result
+
+
+# Reference SQL (DuckDB dialect) for the jobs above, one statement per job.
+
+_LONG = f"""WITH {CURRENT_CELLS_CTE.strip()},{TABLE_TOTALS_CTE},
+pick AS (
+  SELECT table_id FROM current_cells GROUP BY table_id
+  HAVING bool_or(district IS NOT NULL) AND bool_or(gender IS NOT NULL)
+  ORDER BY count(*) DESC, table_id LIMIT 1),
+long AS (
+  SELECT district, gender, time, sum(value) AS value
+  FROM current_cells JOIN table_totals USING (table_id)
+  WHERE table_id = (SELECT table_id FROM pick) AND {eliminated_where('district', 'gender')}
+  GROUP BY district, gender, time)"""
+
+_REGIONS = """
+regions AS (
+  SELECT DISTINCT code AS district, group_code AS region FROM member_groupings
+  WHERE grouping = 'region.agg' AND dim = 'district')"""
+
+
+def _decimals_sql(x: str, digits: int) -> str:
+    """Decimals that ``digits`` significant figures of ``x`` need (reference SQL)."""
+    sci = f"format('{{:.{digits - 1}e}}', abs({x}))"
+    return (f"CASE WHEN isfinite({x}) THEN greatest(0, length(rtrim(regexp_extract({sci}, "
+            f"'[.]([0-9]*)e', 1), '0')) - CAST(regexp_extract({sci}, 'e([+-][0-9]+)', 1) "
+            f"AS INTEGER)) END")
+
+
+def _fixed_sql(x: str, d: str, big: str = ".", dec: str = ",") -> str:
+    """``x`` rounded half away from zero to ``d`` decimals, grouped, with marks."""
+    cases = " ".join(f"WHEN {k} THEN format('{{:,.{k}f}}', round({x}, {k}))" for k in range(16))
+    return f"translate(CASE {d} {cases} END, ',.', '{big}{dec}')"
+
+
+def _symbols_sql(x: str, d: str) -> str:
+    return (f"CASE WHEN {x} IS NULL OR isnan({x}) THEN '..' WHEN {x} = 0 THEN '–' "
+            f"ELSE {_fixed_sql(x, d)} END")
+
+
+_WIDE = f"""{_LONG},
+wide AS (
+  SELECT district, time,
+         max(value) FILTER (WHERE gender = 'K') AS K,
+         max(value) FILTER (WHERE gender = 'M') AS M,
+         max(value) FILTER (WHERE gender = 'T') AS T
+  FROM long GROUP BY district, time)"""
+
+CROSSTAB_SQL = f"""{_WIDE}
+SELECT district, time, K, M, T FROM wide
+"""
+
+CROSSTAB_COUNT_SQL = """
+SELECT district,
+       CAST(nullif(count(*) FILTER (WHERE gender = 'K'), 0) AS BIGINT) AS K,
+       CAST(nullif(count(*) FILTER (WHERE gender = 'M'), 0) AS BIGINT) AS M,
+       CAST(nullif(count(*) FILTER (WHERE gender = 'T'), 0) AS BIGINT) AS T
+FROM cube_cells WHERE district IS NOT NULL AND gender IS NOT NULL
+GROUP BY district
+"""
+
+_INDEX = f"""{_LONG},
+column_index AS (
+  SELECT CAST(row_number() OVER (ORDER BY first_row) AS INTEGER) AS ordinal, time, gender
+  FROM (SELECT time, gender, min(struct_pack(d := district, t := time, g := gender)) AS first_row
+        FROM long GROUP BY time, gender))"""
+
+COLUMN_INDEX_SQL = f"""{_INDEX}
+SELECT ordinal, time, gender, [time, gender] AS keys, gender AS leaf,
+       time || ' – ' || gender AS name
+FROM column_index
+"""
+
+HEADER_SPANS_SQL = f"""{_INDEX}
+SELECT 1 AS level, time AS label, CAST(min(ordinal) AS INTEGER) AS start,
+       CAST(count(*) AS INTEGER) AS span
+FROM (SELECT *, ordinal - row_number() OVER (PARTITION BY time ORDER BY ordinal) AS run
+      FROM column_index)
+GROUP BY time, run
+"""
+
+CROSSTAB_DROP_SQL = f"""{_WIDE}
+SELECT district, time, K, M FROM wide
+"""
+
+FLAG_COLUMNS_SQL = f"""{_LONG}
+SELECT gender AS "column", CAST(2 + row_number() OVER (ORDER BY gender) AS INTEGER) AS position,
+       gender IN ('T') AS secondary
+FROM (SELECT DISTINCT gender FROM long)
+"""
+
+UNMATCHED_VALUES_SQL = f"""{_LONG},
+requested(dim, value) AS (
+  VALUES ('gender', 'T'), ('gender', 'Totaal'), ('genders', 'M'), ('district', 'A01'),
+         ('district', 'a01')),
+present AS (
+  SELECT 'district' AS dim, district AS value FROM long UNION
+  SELECT 'gender', gender FROM long UNION
+  SELECT 'time', time FROM long),
+available AS (
+  SELECT dim, list_sort(list(DISTINCT value)) AS available FROM present GROUP BY dim)
+SELECT r.dim, r.value,
+       CASE WHEN r.dim IN ('district', 'gender', 'time', 'value') THEN 'unknown_value'
+            ELSE 'unknown_dimension' END AS problem,
+       a.available
+FROM requested r LEFT JOIN available a USING (dim)
+WHERE NOT EXISTS (SELECT 1 FROM present p WHERE p.dim = r.dim AND p.value = r.value)
+"""
+
+_TOTAL_ROWS = f"""{_LONG},{_REGIONS},
+total_rows AS (
+  SELECT l.district, l.time, l.value, r.region,
+         row_number() OVER (ORDER BY l.district, l.time) AS row_no
+  FROM long l LEFT JOIN regions r USING (district)
+  WHERE l.gender = 'T')"""
+
+ROW_GROUP_RUNS_SQL = f"""{_TOTAL_ROWS}
+SELECT region AS "group", min(row_no) AS start, max(row_no) AS "end"
+FROM (SELECT *, row_no - row_number() OVER (PARTITION BY region ORDER BY row_no) AS run
+      FROM total_rows)
+WHERE region IS NOT NULL AND trim(region) <> ''
+GROUP BY region, run
+"""
+
+ORDER_ROWS_SQL = f"""{_TOTAL_ROWS}
+SELECT region, district, time, value,
+       row_number() OVER (ORDER BY region ASC NULLS LAST, district, time) AS row_no,
+       row_number() OVER (ORDER BY region ASC NULLS LAST, district, time)
+         = count(*) OVER () AS is_last
+FROM total_rows
+"""
+
+FLAG_ROWS_SQL = f"""{_TOTAL_ROWS}
+SELECT row_no, district, time, row_no IN (1, 2) AS by_position,
+       coalesce(district = 'A01', false) AS by_value, coalesce(value > 1000, false) AS by_predicate
+FROM total_rows
+"""
+
+FORMAT_COLUMNS_SQL = f"""{_LONG},
+decimals AS (SELECT coalesce(max({_decimals_sql('value', 3)}), 0) AS d FROM long)
+SELECT district, gender, time,
+       CASE WHEN NOT isnan(value) THEN {_fixed_sql('value', 'd')} END AS value
+FROM long, decimals
+"""
+
+FORMAT_LABELS_SQL = f"""{_LONG}
+SELECT district, gender, time, value,
+       CASE WHEN NOT isnan(value) THEN {_fixed_sql('value', '1')} || ' pers.' END AS label
+FROM long
+"""
+
+
+def _formatted_wide_sql(replace_zero: bool, replace_missing: bool) -> str:
+    cols = []
+    for c in ("K", "M", "T"):
+        text = _fixed_sql(c, f"d_{c}")
+        if replace_zero:
+            text = f"CASE WHEN {c} = 0 THEN '–' ELSE {text} END"
+        if replace_missing:
+            text = f"CASE WHEN {c} IS NULL OR isnan({c}) THEN '..' ELSE {text} END"
+        else:
+            text = f"CASE WHEN NOT isnan({c}) THEN {text} END"
+        cols.append(f"{text} AS {c}")
+    decimals = ", ".join(f"coalesce(max({_decimals_sql(c, 3)}), 0) AS d_{c}" for c in ("K", "M", "T"))
+    return f"""{_WIDE},
+decimals AS (SELECT {decimals} FROM wide)
+SELECT district, time, {', '.join(cols)}
+FROM wide, decimals
+"""
+
+
+REPLACE_ZEROS_SQL = _formatted_wide_sql(replace_zero=True, replace_missing=False)
+REPLACE_MISSING_SQL = _formatted_wide_sql(replace_zero=False, replace_missing=True)
+
+PUBLICATION_TABLE_SQL = f"""{_LONG},
+annual AS (SELECT * FROM long WHERE gender = 'T' AND regexp_full_match(time, '[0-9]{{4}}')),
+decimals AS (SELECT coalesce(max({_decimals_sql('value', 3)}), 0) AS d FROM annual)
+SELECT district AS District, time, {_symbols_sql('value', 'd')} AS value,
+       row_number() OVER (ORDER BY district, time) AS row_no
+FROM annual, decimals
+"""
+
+CROSSTAB_PUBLICATION_SQL = f"""{_LONG},{LATEST_META_CTE},
+labelled AS (
+  SELECT coalesce(ld.label, l.district) AS district, coalesce(lt.label, l.time) AS time,
+         coalesce(lg.label, l.gender) AS gender, l.value
+  FROM long l
+  LEFT JOIN meta_labels ld ON ld.table_id = (SELECT table_id FROM pick) AND ld.lang = 'en'
+       AND ld.dim = 'district' AND ld.code = l.district
+  LEFT JOIN meta_labels lt ON lt.table_id = (SELECT table_id FROM pick) AND lt.lang = 'en'
+       AND lt.dim = 'time' AND lt.code = l.time
+  LEFT JOIN meta_labels lg ON lg.table_id = (SELECT table_id FROM pick) AND lg.lang = 'en'
+       AND lg.dim = 'gender' AND lg.code = l.gender),
+columns AS (
+  SELECT CAST(row_number() OVER (ORDER BY first_row) AS INTEGER) AS ordinal, time, gender,
+         time || ' – ' || gender AS col_name
+  FROM (SELECT time, gender, min(struct_pack(d := district, t := time, g := gender)) AS first_row
+        FROM labelled GROUP BY time, gender)),
+grid AS (
+  SELECT d.district, c.col_name, c.ordinal, l.value
+  FROM (SELECT DISTINCT district FROM labelled) d CROSS JOIN columns c
+  LEFT JOIN labelled l ON l.district = d.district AND l.time = c.time AND l.gender = c.gender),
+decimals AS (
+  SELECT col_name, coalesce(max({_decimals_sql('value', 7)}), 0) AS d FROM grid GROUP BY col_name)
+SELECT district, col_name, ordinal, {_symbols_sql('value', 'd')} AS cell
+FROM grid JOIN decimals USING (col_name)
+"""
