@@ -17,6 +17,8 @@ from cubeframe.operators.labels import label_columns
 from cubeframe.operators.rows import number_within
 from cubeframe.plans.context import CubeTables
 from cubeframe.session import shared_folder
+from cubeframe.sources.cells import CURRENT_CELLS_CTE, TABLE_TOTALS_CTE, eliminated_where
+from cubeframe.sources.metadata import LATEST_META_CTE
 
 
 def age_gender_frame(t: CubeTables) -> DataFrame:
@@ -27,7 +29,7 @@ def age_gender_frame(t: CubeTables) -> DataFrame:
     at_latest = current.join(F.broadcast(latest), "time", "left_semi")
     long = eliminate(at_latest, profile, keep=["gender", "age"])
     labelled = label_columns(long, t.members, ["gender"], "en")
-    return labelled.select(F.col("age").cast("long").alias("age"), "gender", "value")
+    return labelled.select(F.col("age").try_cast("long").alias("age"), "gender", "value")
 
 
 def split(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -105,3 +107,103 @@ def pyramid(spark: SparkSession, tables_dir: str, out_dir: str | None = None) ->
                          fmt.format_fixed(F.col("magnitude"), 0, ".", ",").alias("label"), "point")
     out.write.mode("overwrite").parquet(f"{out_dir}/series")
     return spark.read.parquet(f"{out_dir}/series")
+
+
+# Reference SQL (DuckDB dialect) for the jobs above, one statement per job.
+
+_SERIES = f"""WITH {CURRENT_CELLS_CTE.strip()},{TABLE_TOTALS_CTE},{LATEST_META_CTE},
+pick AS (
+  SELECT table_id FROM current_cells GROUP BY table_id
+  HAVING bool_or(gender IS NOT NULL) AND bool_or(age IS NOT NULL)
+  ORDER BY count(*) DESC, table_id LIMIT 1),
+latest AS (SELECT max(time) AS time FROM current_cells WHERE table_id = (SELECT table_id FROM pick)),
+codes AS (
+  SELECT age, gender, sum(value) AS value
+  FROM current_cells JOIN table_totals USING (table_id)
+  WHERE table_id = (SELECT table_id FROM pick) AND time = (SELECT time FROM latest)
+    AND {eliminated_where('gender', 'age')}
+  GROUP BY age, gender),
+s AS (
+  SELECT TRY_CAST(c.age AS BIGINT) AS age, coalesce(l.label, c.gender) AS gender, c.value
+  FROM codes c LEFT JOIN meta_labels l ON l.table_id = (SELECT table_id FROM pick)
+       AND l.lang = 'en' AND l.dim = 'gender' AND l.code = c.gender)"""
+
+_SERIES_E = f"""WITH {CURRENT_CELLS_CTE.strip()},{TABLE_TOTALS_CTE},
+e AS (
+  SELECT table_id, time, sum(value) AS value
+  FROM current_cells JOIN table_totals USING (table_id)
+  WHERE {eliminated_where()}
+  GROUP BY table_id, time)"""
+
+_FEMALE = "('K', 'Kvinder', 'Kvinde', 'Women', 'Woman', 'Female', 'F', 'Arnat', 'Arnaq')"
+
+SERIES_SPLIT_SQL = f"""{_SERIES}
+SELECT gender AS series, age AS x, value AS y,
+       CAST(row_number() OVER (PARTITION BY gender ORDER BY age ASC NULLS FIRST) AS INTEGER) AS point,
+       CAST(count(*) OVER (PARTITION BY gender) AS INTEGER) AS n_points
+FROM s
+"""
+
+PROFILE_AXIS_SQL = f"""{_SERIES_E},
+axis AS (
+  SELECT table_id, bool_and(regexp_full_match(time, '[0-9]{{4}}')) AS numeric,
+         count(DISTINCT time) AS n_distinct
+  FROM e GROUP BY table_id)
+SELECT table_id, CASE WHEN numeric THEN 'long' ELSE 'string' END AS x_type, n_distinct,
+       CASE WHEN numeric AND n_distinct > 10 THEN 'line'
+            WHEN NOT numeric OR n_distinct <= 12 THEN 'column' ELSE 'scatter' END AS kind
+FROM axis
+"""
+
+PYRAMID_SIDES_SQL = f"""{_SERIES},
+others AS (SELECT DISTINCT gender FROM s WHERE gender IS NOT NULL AND gender <> 'Men')
+SELECT 'Men' AS "left",
+       CASE WHEN (SELECT count(*) FROM others) = 1 THEN (SELECT min(gender) FROM others)
+            WHEN (SELECT count(*) FROM others WHERE gender IN {_FEMALE}) = 1
+            THEN (SELECT min(gender) FROM others WHERE gender IN {_FEMALE}) END AS "right"
+WHERE EXISTS (SELECT 1 FROM s WHERE gender = 'Men')
+"""
+
+PYRAMID_MIRROR_SQL = f"""{_SERIES}
+SELECT age, gender, CASE WHEN gender = 'Men' THEN 'left' ELSE 'right' END AS side,
+       CASE WHEN gender = 'Men' THEN 1 ELSE 2 END AS side_order,
+       CASE WHEN gender = 'Men' THEN -value ELSE value END AS y, abs(value) AS magnitude
+FROM s WHERE gender IN ('Men', 'Women')
+"""
+
+SERIES_LAST_SQL = f"""{_SERIES_E}
+SELECT table_id, time, value, show_label,
+       CASE WHEN show_label AND NOT isnan(value)
+            THEN translate(format('{{:,.0f}}', round(value, 0)), ',', '.') END AS label
+FROM (SELECT *, time = max(time) OVER (PARTITION BY table_id) AS show_label FROM e)
+"""
+
+STACK_NORMAL_SQL = f"""{_SERIES}
+SELECT age, gender, value, lower, lower + value AS upper
+FROM (SELECT *, CASE WHEN value IS NOT NULL THEN coalesce(sum(value) OVER (
+        PARTITION BY age, value < 0 ORDER BY gender
+        ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) END AS lower
+      FROM s)
+"""
+
+STACK_PERCENT_SQL = f"""{_SERIES}
+SELECT age, gender, value,
+       CASE WHEN value IS NOT NULL THEN 100 * value
+            / nullif(sum(abs(value)) OVER (PARTITION BY age, value < 0), 0) END AS share
+FROM s
+"""
+
+FLAG_HIGHLIGHT_SQL = f"""{_SERIES}
+SELECT age, gender, value, coalesce(gender IN ('Women', 'Children'), false) AS highlighted FROM s
+"""
+
+PYRAMID_SERIES_SQL = f"""{_SERIES},
+sides AS (
+  SELECT age, CASE WHEN gender = 'Men' THEN 'left' ELSE 'right' END AS side, gender,
+         CASE WHEN gender = 'Men' THEN -value ELSE value END AS y, abs(value) AS magnitude
+  FROM s WHERE gender IN ('Men', 'Women'))
+SELECT age, side, gender, y, magnitude,
+       translate(format('{{:,.0f}}', round(magnitude, 0)), ',', '.') AS label,
+       CAST(row_number() OVER (PARTITION BY side ORDER BY age ASC NULLS FIRST) AS INTEGER) AS point
+FROM sides
+"""
