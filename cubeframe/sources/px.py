@@ -1,6 +1,8 @@
 """PX files split into keyword and value pairs.
 
-A record ends at a ``;`` outside double quotes.  The keyword is the text
+A record ends at a ``;`` outside double quotes, or at a ``;`` that ends a
+line even when a stray quote is still open, so one malformed value cannot
+swallow the records after it.  The keyword is the text
 before the first ``=`` outside quotes (with its parenthesised argument); the
 value is the rest, whole.  Quoted pieces are unquoted and joined, line breaks
 of continued values are removed and a list of quoted items keeps its commas.
@@ -15,7 +17,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 DATA_START = r"(^|[\r\n;])[ \t]*DATA[ \t]*="
-RECORD = r'((?:[^";]++|"[^"]*+")++);'
+LINE_END_RECORD = r";[ \t]*(?:\r?\n|$)"
+RECORD = r'((?:[^";]++|"[^"]*+(?:"|$))++)(?:;|$)'
 KEYWORD = r'(?s)^\s*((?:[^="]++|"[^"]*+")*+)=(.*)$'
 
 
@@ -23,7 +26,8 @@ def px_headers(files: DataFrame) -> DataFrame:
     """One row per file and keyword: ``file_id, table_id, keyword, value``."""
     start = F.regexp_instr(F.col("payload"), F.lit(DATA_START))
     header = F.when(start > 0, F.substring(F.col("payload"), 1, start)).otherwise(F.col("payload"))
-    records = F.regexp_extract_all(header, F.lit(RECORD), 1)
+    lines = F.split(header, LINE_END_RECORD)
+    records = F.flatten(F.transform(lines, lambda l: F.regexp_extract_all(l, F.lit(RECORD), 1)))
     exploded = files.select("file_id", "table_id", F.posexplode(records).alias("pos", "record"))
     keyword = F.trim(F.regexp_extract("record", KEYWORD, 1))
     raw = F.regexp_extract("record", KEYWORD, 2)

@@ -99,3 +99,15 @@ def stream_upsert(spark: SparkSession, tables_dir: str, out_dir: str | None = No
     for query in start_upsert(spark, source, out_dir):
         query.awaitTermination()
     return read_current(spark, out_dir)
+
+
+# Reference SQL (DuckDB dialect): the table the stream converges to.
+STREAM_UPSERT_SQL = """
+SELECT table_id, district, gender, age, origin, time, value, status, loaded_at
+FROM (SELECT *, row_number() OVER (
+        PARTITION BY table_id, district, gender, age, origin, time
+        ORDER BY loaded_at DESC, value DESC NULLS LAST, status DESC NULLS LAST) AS rn
+      FROM cube_cells
+      WHERE regexp_full_match(time, '[0-9]{4}(Q[1-4]|M(0[1-9]|1[0-2]))?'))
+WHERE rn = 1
+"""
