@@ -23,7 +23,7 @@ def current_table(spark: SparkSession, tables_dir: str, out_dir: str | None = No
 
     The result is read back from the written table, partitioned by table_id.
     """
-    out_dir = out_dir or shared_folder(spark, "cells")
+    out_dir = out_dir or shared_folder(spark, "cells", tables_dir)
     return write_current_table(spark, tables_dir, out_dir)
 
 

@@ -68,7 +68,7 @@ def highlighted(spark: SparkSession, tables_dir: str, out_dir: str | None = None
     """Rows of the Women series highlighted; unmatched highlight values written out."""
     s = age_gender_frame(CubeTables(spark, tables_dir))
     marked, unmatched = sr.flag_highlight(s, ["Women", "Children"], "gender")
-    unmatched.write.mode("overwrite").parquet(out_dir or shared_folder(spark, "highlight_unmatched"))
+    unmatched.write.mode("overwrite").parquet(out_dir or shared_folder(spark, "highlight_unmatched", tables_dir))
     return marked.select("age", "gender", "value", "highlighted")
 
 
@@ -97,7 +97,7 @@ def pyramid(spark: SparkSession, tables_dir: str, out_dir: str | None = None) ->
     """
     t = CubeTables(spark, tables_dir)
     s = age_gender_frame(t)
-    out_dir = out_dir or shared_folder(spark, "pyramid")
+    out_dir = out_dir or shared_folder(spark, "pyramid", tables_dir)
     sr.negative_audit(s.withColumn("_all", F.lit("all")), "_all").write.mode("overwrite").parquet(
         f"{out_dir}/sign_check")
     left, right = sr.choose_sides(sr.group_values(s, "gender"), ["Men"])

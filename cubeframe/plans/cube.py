@@ -95,7 +95,7 @@ def metadata_check(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     result = md.validate_metadata(CubeTables(spark, tables_dir).table("cube_meta"))
     result.filter(~F.col("valid")).write.mode("overwrite").parquet(
-        shared_folder(spark, "metadata_quarantine"))
+        shared_folder(spark, "metadata_quarantine", tables_dir))
     return result
 
 

@@ -46,7 +46,7 @@ def convert(spark: SparkSession, tables_dir: str, out_dir: str | None = None) ->
     cleaned documents, ``<out_dir>/table`` with one row per document and
     ``<out_dir>/report`` listing documents without a date or a title.
     """
-    out_dir = out_dir or shared_folder(spark, "publications")
+    out_dir = out_dir or shared_folder(spark, "publications", tables_dir)
     converted = docs.convert(_publications(spark, tables_dir))
     converted.write.mode("overwrite").parquet(f"{out_dir}/table")
     table = spark.read.parquet(f"{out_dir}/table")

@@ -15,7 +15,7 @@ def jsonstat_long(spark: SparkSession, tables_dir: str, out_dir: str | None = No
     Writes ``<out_dir>/cells`` and ``<out_dir>/quarantine`` and returns the
     cells read back.
     """
-    out_dir = out_dir or shared_folder(spark, "jsonstat")
+    out_dir = out_dir or shared_folder(spark, "jsonstat", tables_dir)
     cells, bad = jsonstat.jsonstat_cells(read_table(spark, tables_dir, "jsonstat_replies"))
     bad.write.mode("overwrite").parquet(f"{out_dir}/quarantine")
     cells.write.mode("overwrite").parquet(f"{out_dir}/cells")

@@ -179,7 +179,7 @@ def publication_crosstab(spark: SparkSession, tables_dir: str, out_dir: str | No
     ``district, col_name, ordinal, cell``, one row per district and column.
     """
     t = CubeTables(spark, tables_dir)
-    out_dir = out_dir or shared_folder(spark, "crosstab_publication")
+    out_dir = out_dir or shared_folder(spark, "crosstab_publication", tables_dir)
     table_id = t.largest_table(("district", "gender"))
     long = t.long_frame(table_id, ("district", "gender")).withColumn("table_id", F.lit(table_id))
     labelled = label_columns(long, t.members, ["district", "gender", "time"], "en").select(

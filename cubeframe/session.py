@@ -3,6 +3,7 @@ shared folder where jobs cut lineage or write their tables."""
 
 from __future__ import annotations
 
+import hashlib
 import os
 import tempfile
 
@@ -34,15 +35,20 @@ def local_session(cores: int = 8, shuffle_partitions: int | None = None) -> Spar
     return spark
 
 
-def shared_folder(spark: SparkSession, name: str) -> str:
+def shared_folder(spark: SparkSession, name: str, source: str | None = None) -> str:
     """A folder for job output under the cluster's shared checkpoint folder.
 
-    Falls back to the SQL warehouse folder, which a cluster also keeps on
-    shared storage, when no checkpoint folder is configured.
+    ``source`` (the input folder) is hashed into the path, so jobs over
+    different inputs never overwrite each other's tables.  Falls back to the
+    SQL warehouse folder, which a cluster also keeps on shared storage, when
+    no checkpoint folder is configured.
     """
     base = spark.conf.get("spark.checkpoint.dir", None) or spark.conf.get(
         "spark.sql.warehouse.dir"
     )
     if base.startswith("file:"):
         base = base[len("file:"):]
-    return os.path.join(base.rstrip("/"), "cubeframe", name)
+    folder = os.path.join(base.rstrip("/"), "cubeframe", name)
+    if source is not None:
+        folder = os.path.join(folder, hashlib.sha1(source.encode()).hexdigest()[:12])
+    return folder

@@ -15,8 +15,6 @@ older row can never win.
 
 from __future__ import annotations
 
-import hashlib
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -94,8 +92,7 @@ def stream_upsert(spark: SparkSession, tables_dir: str, out_dir: str | None = No
     from the checkpoint and yields the same table.
     """
     source = table_path(tables_dir, "cube_cells")
-    key = hashlib.sha1(source.encode()).hexdigest()[:12]
-    out_dir = out_dir or shared_folder(spark, f"stream_upsert/{key}")
+    out_dir = out_dir or shared_folder(spark, "stream_upsert", source)
     for query in start_upsert(spark, source, out_dir):
         query.awaitTermination()
     return read_current(spark, out_dir)
