@@ -32,6 +32,17 @@ def _first_dataset(payload: F.Column) -> F.Column:
     return F.when(single, payload).otherwise(F.call_function("get_json_object", payload, path))
 
 
+def spread(replies: DataFrame) -> DataFrame:
+    """Replies hash-spread over the session's shuffle partitions by reply ID.
+
+    A corpus often sits in a few large files, which Spark reads as a few
+    tasks; parsing is CPU-bound, so the replies are spread first.  The
+    partition count is explicit so that adaptive execution keeps it.
+    """
+    n = int(replies.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return replies.repartition(n, "reply_id")
+
+
 def parse_replies(replies: DataFrame) -> DataFrame:
     """Replies with their first dataset parsed, and an ``ok`` flag.
 
@@ -83,7 +94,7 @@ def jsonstat_members(replies: DataFrame) -> DataFrame:
     member's 1-based place, ``size`` the declared size.  Unparsable replies
     give no rows.
     """
-    parsed = parse_replies(replies).filter("ok")
+    parsed = parse_replies(spread(replies)).filter("ok")
     dims = parsed.select("reply_id", F.explode(_dimensions(F.col("_ds"))).alias("d"))
     members = dims.select("reply_id", "d", F.posexplode("d.codes").alias("_i", "code"))
     return members.select(
@@ -98,9 +109,11 @@ def jsonstat_cells(replies: DataFrame) -> tuple[DataFrame, DataFrame]:
     quarantined replies that do not parse.
 
     Dense values give every position, including nulls; sparse values only the
-    listed positions.
+    listed positions.  Value rows meet the dimensions' sizes and strides and
+    then the member table through equi-joins on the reply (and on
+    ``(reply_id, dim, ordinal)``), so no row holds its reply's member lists.
     """
-    parsed = parse_replies(replies)
+    parsed = parse_replies(spread(replies))
     bad = parsed.filter(~F.col("ok")).select("reply_id", "table_id", "fetched_at", "payload")
     good = parsed.filter("ok")
     value = F.col("_ds.value")
@@ -112,16 +125,17 @@ def jsonstat_cells(replies: DataFrame) -> tuple[DataFrame, DataFrame]:
                   .when(kind.startswith("OBJECT"),
                         F.transform(F.map_entries(sparse), lambda e: F.struct(
                             e["key"].cast("long").alias("pos"), e["value"].alias("v")))))
-    with_dims = good.select("reply_id", "table_id", _dimensions(F.col("_ds")).alias("_dims"),
-                            as_entries.alias("_vals"))
-    cells = with_dims.select("reply_id", "table_id", "_dims", F.explode("_vals").alias("_c"))
-    long = cells.select("reply_id", "table_id", F.col("_c.pos").alias("pos"),
-                        F.col("_c.v").alias("value"), F.explode("_dims").alias("d"))
-    idx = (F.col("pos") / F.col("d.stride")).cast("long") % F.col("d.size")
-    code = F.try_element_at(F.col("d.codes"), (idx + 1).cast("int"))
-    out = long.select(
-        "reply_id", "table_id", "pos", F.col("d.dim").alias("dim"), code.alias("code"),
-        F.col("d.labels").alias("_labels"), "value")
-    return out.select("reply_id", "table_id", "pos", "dim", "code",
-                      F.coalesce(F.col("_labels")[F.col("code")], F.col("code")).alias("label"),
-                      "value"), bad
+    values = (good.select("reply_id", "table_id", F.explode(as_entries).alias("_c"))
+              .select("reply_id", "table_id", F.col("_c.pos").alias("pos"), F.col("_c.v").alias("value")))
+    # One row per reply and dimension with its size and stride; an equi-join
+    # on the reply (skewed replies are split by adaptive execution) is much
+    # cheaper than carrying the dimension array through a second explode.
+    shape = good.select("reply_id", F.explode(_dimensions(F.col("_ds"))).alias("d")).select(
+        "reply_id", "d.dim", "d.size", "d.stride")
+    ordinal = (F.expr("pos div stride") % F.col("size")) + 1
+    keyed = values.join(shape, "reply_id").select(
+        "reply_id", "table_id", "pos", "dim", ordinal.alias("ordinal"), "value")
+    members = jsonstat_members(replies).select(
+        "reply_id", "dim", "ordinal", "code", "label")
+    out = keyed.join(members, ["reply_id", "dim", "ordinal"], "left")
+    return out.select("reply_id", "table_id", "pos", "dim", "code", "label", "value"), bad
