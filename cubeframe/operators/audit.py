@@ -25,17 +25,25 @@ def cell_revisions(cells: DataFrame) -> DataFrame:
     Exact repeats count once.  A cell qualifies with at least two distinct
     ``(value, loaded_at)`` pairs and at least two distinct values (null is a
     value).  Ties in ``loaded_at`` take the greatest value, nulls last.
+
+    Rows are hash-partitioned on the cell key once; the distinct versions,
+    the distinct pairs and the per-cell aggregate all group by supersets of
+    that key, so they reuse the partitioning instead of shuffling again.
+    Two distinct values are detected as ``min < max`` or a null beside a
+    number, which needs no distinct count.
     """
-    distinct = cells.select(*CELL_KEY, "value", "loaded_at", "status").distinct()
+    versions = (cells.repartition(*CELL_KEY)
+                .select(*CELL_KEY, "value", "loaded_at", "status").distinct())
+    pairs = versions.groupBy(*CELL_KEY, "value", "loaded_at").agg(F.count(F.lit(1)).alias("_n"))
     v = F.col("value")
     first = F.min(F.struct("loaded_at", v.isNull().alias("n"), (-v).alias("neg"), v.alias("v")))
     last = F.max(F.struct("loaded_at", v.alias("v")))
-    agg = distinct.groupBy(*CELL_KEY).agg(
+    agg = pairs.groupBy(*CELL_KEY).agg(
         first.alias("_first"), last.alias("_last"),
-        F.count(F.lit(1)).alias("versions"),
-        F.count_distinct(F.struct("value", "loaded_at")).alias("_pairs"),
-        (F.count_distinct("value") + F.max(F.when(v.isNull(), 1).otherwise(0))).alias("_values"))
-    return (agg.filter((F.col("_pairs") >= 2) & (F.col("_values") >= 2))
+        F.sum("_n").alias("versions"), F.count(F.lit(1)).alias("_pairs"),
+        (F.coalesce(F.min(v) < F.max(v), F.lit(False))
+         | (F.bool_or(v.isNull()) & F.bool_or(v.isNotNull()))).alias("_changed"))
+    return (agg.filter((F.col("_pairs") >= 2) & F.col("_changed"))
             .select(*CELL_KEY,
                     F.col("_first.v").alias("first_value"),
                     F.col("_first.loaded_at").alias("first_loaded_at"),

@@ -166,10 +166,21 @@ def front_matter(fm_lines: Column, fields: Column, doc_slug: Column) -> tuple[Co
     return text, keys, added
 
 
+def spread(docs: DataFrame) -> DataFrame:
+    """Documents hash-spread over the session's shuffle partitions by ID.
+
+    A corpus often sits in a few large files, which Spark reads as a few
+    tasks, while the clean-up is CPU-bound per document; the explicit
+    partition count keeps adaptive execution from merging them back.
+    """
+    n = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return docs.repartition(n, "doc_id")
+
+
 def prepared(docs: DataFrame) -> DataFrame:
     """Documents with their slug, split front matter, body lines and header fields."""
     has_fm, fm, body = split_front_matter(F.col("text"))
-    return (docs.select("doc_id", "name", "text", slug(F.col("name")).alias("slug"),
+    return (spread(docs).select("doc_id", "name", "text", slug(F.col("name")).alias("slug"),
                         has_fm.alias("has_fm"), fm.alias("fm_lines"), body.alias("body_lines"))
             .withColumn("fields", header_fields(F.col("body_lines"))))
 
@@ -179,7 +190,7 @@ def doc_slugs(docs: DataFrame) -> DataFrame:
 
 
 def doc_media_links(docs: DataFrame) -> DataFrame:
-    return docs.select("doc_id", rewrite_links(F.col("text")).alias("text"),
+    return spread(docs).select("doc_id", rewrite_links(F.col("text")).alias("text"),
                        count_rewritten_links(F.col("text")).alias("n_links"))
 
 
