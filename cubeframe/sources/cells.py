@@ -9,7 +9,7 @@ which is what ``groupBy`` does.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cubeframe.functions.codes import is_period
@@ -31,19 +31,17 @@ MEMBER_PATTERNS = {
 def current_cells(cells: DataFrame) -> DataFrame:
     """One row per coordinate: the latest version of each cell.
 
-    Rows are hash-partitioned on the full coordinate key and ranked within
-    it by ``loaded_at``, then value (nulls last), then status; the first row
-    wins.  This is one shuffle and one sort per partition.  A ``max`` over a
-    struct would instead fall back to sort-based aggregation with a partial
-    sort of every input split before the shuffle, which exact repeats (a
-    fraction of a percent of the rows) do not repay.  The key is the whole
-    coordinate, so a large cube or district is still spread over many tasks.
+    A single aggregate on the full coordinate key.  The winner is the
+    greatest ``(loaded_at, value, status)`` struct; struct ordering places
+    nulls first, so a null value loses a tie to any number.  Exact repeats
+    are merged by the partial aggregate before the shuffle, and the key is
+    the whole coordinate, so a large cube or district is still spread over
+    many tasks.  (Ranking in a window on the same key was measured slower:
+    the struct aggregate keeps table filters and partial merging cheap.)
     """
-    order = Window.partitionBy(*CELL_KEY).orderBy(
-        F.col("loaded_at").desc(), F.col("value").desc_nulls_last(),
-        F.col("status").desc_nulls_last())
-    return (cells.withColumn("_rank", F.row_number().over(order))
-            .filter(F.col("_rank") == 1).select(*CELL_KEY, "value", "status", "loaded_at"))
+    best = F.max(F.struct("loaded_at", "value", "status")).alias("_best")
+    return cells.groupBy(*CELL_KEY).agg(best).select(
+        *CELL_KEY, "_best.value", "_best.status", "_best.loaded_at")
 
 
 def malformed_reason(cells: DataFrame) -> Column:
