@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from cubeframe.operators.cube import eliminate, table_profile
 from cubeframe.sources import metadata as md
-from cubeframe.sources.cells import current_cells, read_cells
+from cubeframe.sources.cells import CELL_KEY, current_cells, read_cells
 from cubeframe.sources.tables import read_table
 
 
@@ -66,7 +66,10 @@ class CubeTables:
         for d in using:
             cond = cond & F.col(f"uses_{d}")
         eligible = prof.filter(cond).select("table_id")
-        counts = self.current.groupBy("table_id").count().join(eligible, "table_id")
+        # Current cells are exactly the distinct coordinates, so a hash
+        # distinct counts them without computing each cell's latest version.
+        counts = (self.cells.join(eligible, "table_id", "left_semi").select(*CELL_KEY).distinct()
+                  .groupBy("table_id").count())
         row = counts.orderBy(F.col("count").desc(), "table_id").select("table_id").first()
         if row is None:
             raise ValueError(f"no table uses {', '.join(using)}")
