@@ -11,11 +11,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cubeframe.operators import audit
-from cubeframe.operators.cube import table_profile
 from cubeframe.plans.context import CubeTables
 from cubeframe.session import shared_folder
-from cubeframe.sources.cells import (CELL_COLUMNS, CURRENT_CELLS_CTE, CURRENT_CELLS_SQL, DIMS,
-                                     write_current_table)
+from cubeframe.sources.cells import CURRENT_CELLS_CTE, DIMS, write_current_table
+
+# The current table's reference SQL sits beside its job in sources/cells.py.
+from cubeframe.sources.cells import CURRENT_CELLS_SQL
 
 
 def current_table(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -200,5 +201,3 @@ SELECT table_id, count(*) FILTER (WHERE value < 0) AS n_negative,
        count(*) FILTER (WHERE value < 0) > 0 AS has_negative
 FROM current_cells GROUP BY table_id
 """
-
-__all__ = ["CELL_COLUMNS", "CURRENT_CELLS_SQL", "table_profile"]
