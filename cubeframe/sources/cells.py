@@ -83,12 +83,16 @@ def write_current_table(spark: SparkSession, tables_dir: str, out_dir: str) -> D
 
     Writes ``<out_dir>/current`` partitioned by ``table_id`` and
     ``<out_dir>/quarantine``; both are overwritten, so a rerun yields the same
-    table.  Rows are hash-distributed on the full cell key before the write,
-    so a very large cube is spread over many tasks rather than one.
+    table.  Before the write, rows are range-partitioned on ``table_id`` and
+    the period: a cube holding a third of the rows is split over many tasks,
+    while small cubes share a task, so each task writes files for only a few
+    cubes instead of every task writing one small file per cube.
     """
     current, bad = validated_current(read_cells(spark, tables_dir))
     bad.write.mode("overwrite").parquet(f"{out_dir}/quarantine")
-    (current.sortWithinPartitions("table_id")
+    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    (current.repartitionByRange(n, "table_id", "time", "district", "gender", "age", "origin")
+        .sortWithinPartitions("table_id", "time")
         .write.mode("overwrite").partitionBy("table_id").parquet(f"{out_dir}/current"))
     written = spark.read.schema(current.schema).parquet(f"{out_dir}/current")
     return written.select(*CELL_COLUMNS)
