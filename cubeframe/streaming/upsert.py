@@ -10,13 +10,15 @@ micro-batch emits exactly the cells whose current version changed, and they
 are appended to the table's change log under ``batch_id=<n>``; a replayed
 batch overwrites its own folder, which makes the sink idempotent.  Reading
 the table takes the greatest version per cell over the log, which a late,
-older row can never win.
+older row can never win; ``compact`` folds the log into snapshots so that a
+read only merges the batches written since the newest one.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from cubeframe.functions.codes import is_period
 from cubeframe.session import shared_folder
@@ -72,16 +74,65 @@ def start_upsert(spark: SparkSession, source: str, out_dir: str, files_per_batch
     return upsert.start(), quarantine.start()
 
 
-def read_current(spark: SparkSession, out_dir: str) -> DataFrame:
-    """The current table: per cell the greatest version in the change log."""
-    schema = SCHEMAS["cube_cells"]
+def _read_or_none(spark: SparkSession, path: str, schema) -> DataFrame | None:
     try:
-        log = spark.read.schema(schema).parquet(f"{out_dir}/changes")
-    except Exception as err:  # no batch has been written yet
+        return spark.read.schema(schema).parquet(path)
+    except Exception as err:  # the folder has not been written yet
         if "PATH_NOT_FOUND" not in str(err) and "does not exist" not in str(err):
             raise
-        return spark.createDataFrame([], schema)
-    return current_cells(log).select(*CELL_COLUMNS)
+        return None
+
+
+_LOG_SCHEMA = T.StructType([*SCHEMAS["cube_cells"].fields, T.StructField("batch_id", T.LongType())])
+_SNAPSHOT_SCHEMA = T.StructType([*SCHEMAS["cube_cells"].fields, T.StructField("upto", T.LongType())])
+
+
+def _latest_snapshot(spark: SparkSession, out_dir: str) -> tuple[DataFrame | None, int]:
+    """The newest snapshot and the last batch it includes (-1 when none)."""
+    snaps = _read_or_none(spark, f"{out_dir}/snapshots", _SNAPSHOT_SCHEMA)
+    if snaps is None:
+        return None, -1
+    # The maximum of a partition column is answered from the folder listing.
+    upto = snaps.agg(F.max("upto")).first()[0]
+    if upto is None:
+        return None, -1
+    return snaps.filter(F.col("upto") == upto).drop("upto"), int(upto)
+
+
+def read_current(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The current table: per cell the greatest version over the newest
+    snapshot and the change-log batches written after it."""
+    snapshot, upto = _latest_snapshot(spark, out_dir)
+    log = _read_or_none(spark, f"{out_dir}/changes", _LOG_SCHEMA)
+    parts = []
+    if snapshot is not None:
+        parts.append(snapshot)
+    if log is not None:
+        parts.append(log.filter(F.col("batch_id") > upto).drop("batch_id"))
+    if not parts:
+        return spark.createDataFrame([], SCHEMAS["cube_cells"])
+    rows = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+    return current_cells(rows).select(*CELL_COLUMNS)
+
+
+def compact(spark: SparkSession, out_dir: str) -> int:
+    """Fold the change log into a new snapshot ``snapshots/upto=<batch>``.
+
+    The log grows with every micro-batch; after compaction a read takes the
+    snapshot and only the batches written since.  Snapshots are written
+    whole under a new folder, so a reader never sees a half-written one, and
+    a rerun rewrites the same snapshot.  Returns the last batch included.
+    """
+    log = _read_or_none(spark, f"{out_dir}/changes", _LOG_SCHEMA)
+    if log is None:
+        return -1
+    last = log.agg(F.max("batch_id")).first()[0]
+    _, upto = _latest_snapshot(spark, out_dir)
+    if last is None or int(last) <= upto:
+        return upto
+    table = read_current(spark, out_dir)
+    table.write.mode("overwrite").parquet(f"{out_dir}/snapshots/upto={int(last)}")
+    return int(last)
 
 
 def stream_upsert(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -89,12 +140,14 @@ def stream_upsert(spark: SparkSession, tables_dir: str, out_dir: str | None = No
     return the current table.
 
     The job folder is keyed by the source path, so running again resumes
-    from the checkpoint and yields the same table.
+    from the checkpoint and yields the same table.  Once caught up, the
+    change log is compacted into a snapshot.
     """
     source = table_path(tables_dir, "cube_cells")
     out_dir = out_dir or shared_folder(spark, "stream_upsert", source)
     for query in start_upsert(spark, source, out_dir):
         query.awaitTermination()
+    compact(spark, out_dir)
     return read_current(spark, out_dir)
 
 

@@ -53,3 +53,15 @@ def test_stop_restart_and_late_rows(spark, scratch):
     assert sorted(map(tuple, upsert.read_current(spark, out).collect()), key=repr) == expected
     quarantined = spark.read.parquet(os.path.join(out, "quarantine"))
     assert [r.time for r in quarantined.collect()] == ["20X0"]
+
+    # Compaction folds the log into a snapshot; later batches still apply.
+    upto = upsert.compact(spark, out)
+    assert upto >= 0 and upsert.compact(spark, out) == upto
+    assert sorted(map(tuple, upsert.read_current(spark, out).collect()), key=repr) == expected
+    fourth = [("A", None, "K", "1", None, "2020", 8.0, None, T0 + 2 * day)]
+    _batch(spark, fourth).write.parquet(os.path.join(source, "part=4"))
+    for q in upsert.start_upsert(spark, source, out):
+        q.awaitTermination()
+    everything = everything.unionByName(_batch(spark, fourth))
+    expected = sorted(map(tuple, current_cells(everything).select(*CELL_COLUMNS).collect()), key=repr)
+    assert sorted(map(tuple, upsert.read_current(spark, out).collect()), key=repr) == expected
