@@ -89,19 +89,31 @@ def column_names(spark: SparkSession, tables_dir: str,
         "table_id", "lang", "dim", "position", "column", "clash")
 
 
-def metadata_check(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every saved metadata reply with its validity; invalid ones are quarantined."""
+def metadata_check(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Every saved metadata reply with its validity.
+
+    Invalid replies are written whole (payload and reason) to a quarantine
+    table, so they can be fetched again or repaired.
+    """
     from cubeframe.session import shared_folder
 
-    result = md.validate_metadata(CubeTables(spark, tables_dir).table("cube_meta"))
-    result.filter(~F.col("valid")).write.mode("overwrite").parquet(
-        shared_folder(spark, "metadata_quarantine", tables_dir))
-    return result
+    meta = CubeTables(spark, tables_dir).table("cube_meta")
+    checked = md.checked_replies(meta)
+    (checked.filter(~F.col("valid")).select("table_id", "lang", "fetched_at", "payload", "reason")
+     .write.mode("overwrite").parquet(out_dir or shared_folder(spark, "metadata_quarantine", tables_dir)))
+    return checked.select("table_id", "lang", "fetched_at", "valid", "reason")
 
 
-def member_table(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Members of the latest valid metadata reply of each cube and language."""
-    return CubeTables(spark, tables_dir).members
+def member_table(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write and return the members of the latest valid metadata reply of each
+    cube and language; invalid replies are skipped (``metadata_check`` reports
+    them)."""
+    from cubeframe.session import shared_folder
+
+    out_dir = out_dir or shared_folder(spark, "members", tables_dir)
+    members = CubeTables(spark, tables_dir).members
+    members.write.mode("overwrite").parquet(out_dir)
+    return spark.read.schema(members.schema).parquet(out_dir)
 
 
 def dimension_table(spark: SparkSession, tables_dir: str) -> DataFrame:

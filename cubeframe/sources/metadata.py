@@ -35,13 +35,18 @@ def _validity(meta: DataFrame) -> DataFrame:
     return meta.withColumn("reason", reason).withColumn("valid", F.col("reason").isNull())
 
 
-def validate_metadata(meta: DataFrame) -> DataFrame:
-    """One row per reply: ``table_id, lang, fetched_at, valid, reason``.
+def checked_replies(meta: DataFrame) -> DataFrame:
+    """Every reply with its columns plus ``valid`` and ``reason``.
 
     Valid replies are JSON objects with a ``title`` key (any value) and a
     ``variables`` array.  Reasons: ``unparsable``, ``no_title``, ``no_variables``.
     """
-    return _validity(_parsed(meta)).select("table_id", "lang", "fetched_at", "valid", "reason")
+    return _validity(_parsed(meta)).drop("_doc")
+
+
+def validate_metadata(meta: DataFrame) -> DataFrame:
+    """One row per reply: ``table_id, lang, fetched_at, valid, reason``."""
+    return checked_replies(meta).select("table_id", "lang", "fetched_at", "valid", "reason")
 
 
 def latest_valid_replies(meta: DataFrame) -> DataFrame:
