@@ -4,10 +4,10 @@ shared folder where jobs cut lineage or write their tables."""
 from __future__ import annotations
 
 import hashlib
-import os
 import tempfile
+import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def local_session(cores: int = 8, shuffle_partitions: int | None = None) -> SparkSession:
@@ -36,19 +36,33 @@ def local_session(cores: int = 8, shuffle_partitions: int | None = None) -> Spar
 
 
 def shared_folder(spark: SparkSession, name: str, source: str | None = None) -> str:
-    """A folder for job output under the cluster's shared checkpoint folder.
+    """A new folder for one run's output under the shared checkpoint folder.
 
-    ``source`` (the input folder) is hashed into the path, so jobs over
-    different inputs never overwrite each other's tables.  Falls back to the
-    SQL warehouse folder, which a cluster also keeps on shared storage, when
-    no checkpoint folder is configured.
+    Every call names another folder, so a run never overwrites files that a
+    result of an earlier run still reads.  ``source`` (the input folder) is
+    hashed into the path to keep runs over one input together.  The folder is
+    ``spark.checkpoint.dir`` as the session has it, scheme included.  Only a
+    local session may go without that setting; on a cluster a machine-local
+    folder would be invisible to the other machines, so that is an error.
     """
-    base = spark.conf.get("spark.checkpoint.dir", None) or spark.conf.get(
-        "spark.sql.warehouse.dir"
-    )
-    if base.startswith("file:"):
-        base = base[len("file:"):]
-    folder = os.path.join(base.rstrip("/"), "cubeframe", name)
+    base = spark.conf.get("spark.checkpoint.dir", None)
+    if not base:
+        if not spark.sparkContext.master.startswith("local["):
+            raise ValueError("set spark.checkpoint.dir to a folder that all machines share")
+        base = tempfile.mkdtemp(prefix="cubeframe-ckpt-")
+        spark.conf.set("spark.checkpoint.dir", base)
+    parts = [base.rstrip("/"), "cubeframe", name]
     if source is not None:
-        folder = os.path.join(folder, hashlib.sha1(source.encode()).hexdigest()[:12])
-    return folder
+        parts.append(hashlib.sha1(source.encode()).hexdigest()[:12])
+    return "/".join([*parts, uuid.uuid4().hex])
+
+
+def saved(df: DataFrame, name: str) -> DataFrame:
+    """Write a frame to a new shared folder and read it back.
+
+    This cuts the lineage: later jobs read files that survive a lost executor
+    instead of computing the frame again.
+    """
+    folder = shared_folder(df.sparkSession, name)
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
