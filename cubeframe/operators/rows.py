@@ -2,11 +2,11 @@
 
 A window with ``orderBy`` but no ``partitionBy`` runs in a single task.  Here
 rows are numbered at scale instead: a range shuffle sorts them across many
-partitions, each partition counts its rows, and a running sum over the
-per-partition counts (one row per partition, a proven bound) gives each
-partition its offset.  Runs of equal consecutive labels then follow from
-equi-joins on neighbouring row numbers, so no single group or label has to
-sit in one task.
+partitions, the sorted rows are stored with their partition and place, and a
+running sum over the stored partitions' row counts (one row per partition, a
+proven bound) gives each partition its offset.  Runs of equal consecutive
+labels then follow from equi-joins on neighbouring row numbers, so no single
+group or label has to sit in one task.
 """
 
 from __future__ import annotations
@@ -16,6 +16,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cubeframe.session import saved
+
 _ID_BITS = 33  # monotonically_increasing_id keeps the record number in the low 33 bits
 
 
@@ -27,21 +29,24 @@ def number_rows(df: DataFrame, order: Sequence[Column | str], name: str = "row_n
                 partitions: int | None = None) -> DataFrame:
     """Add a 1-based global row number in the given order.
 
-    ``order`` should make rows unique, so that a recomputed partition numbers
-    its rows the same way.
+    The sorted rows are written once, and both the rows and the counts come
+    from those files.  Computing them from the sorted frame twice would not
+    do: a range shuffle draws its boundaries from a sample, and two shuffles
+    of one frame can cut it at different rows.
     """
     cols = _sort_cols(order)
     n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ranged = df.repartitionByRange(n, *cols).sortWithinPartitions(*cols)
-    tagged = ranged.withColumn("_pid", F.spark_partition_id()).withColumn(
-        "_mid", F.monotonically_increasing_id())
-    counts = tagged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
+    stored = saved(
+        df.repartitionByRange(n, *cols).sortWithinPartitions(*cols)
+        .withColumns({"_pid": F.spark_partition_id(), "_mid": F.monotonically_increasing_id()}),
+        "numbered")
+    counts = stored.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
     offsets = counts.select(
         "_pid",
         (F.sum("_n").over(Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)))
         .alias("_off"))
     # One row per partition: bounded by the partition count, safe to broadcast.
-    numbered = tagged.join(F.broadcast(offsets), "_pid")
+    numbered = stored.join(F.broadcast(offsets), "_pid")
     local = F.col("_mid") - F.shiftleft(F.col("_pid").cast("long"), _ID_BITS)
     return numbered.withColumn(
         name, (F.coalesce(F.col("_off"), F.lit(0)) + local + 1).cast("long")).drop("_pid", "_mid", "_off")
