@@ -22,6 +22,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from cubeframe.llm.tokens import encoder
 from cubeframe.llm.words import byte_blocks
@@ -128,5 +129,5 @@ def pack(pieces: DataFrame, capacity: int = 2048, length: str = "length") -> Dat
                 [*names, "sequence_id", "offset"])
 
     ranked = number_rows(pieces, [F.col(length).desc()], "_rank")
-    schema = pieces.schema.add("sequence_id", "long").add("offset", "long")
+    schema = StructType([*pieces.schema, StructField("sequence_id", LongType()), StructField("offset", LongType())])
     return ranked.mapInArrow(place, schema)

@@ -23,6 +23,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from cubeframe.llm.words import byte_blocks, hash_spans
 
@@ -232,4 +233,4 @@ def decode_pieces(rows: DataFrame, model: str, ids: str = "ids", name: str = "de
             texts = pa.array([text(x.as_py()) for x in batch.column(at)], pa.binary())
             yield pa.RecordBatch.from_arrays([*batch.columns, texts.cast(pa.string())], [*names, name])
 
-    return rows.mapInArrow(decoded, rows.schema.add(name, "string"))
+    return rows.mapInArrow(decoded, StructType([*rows.schema, StructField(name, StringType())]))

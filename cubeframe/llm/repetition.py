@@ -14,6 +14,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from cubeframe.llm.words import Words, byte_blocks, find_words, mix
 
@@ -111,9 +112,7 @@ def repetition_counts(docs: DataFrame, text: str = "text", min_run: int = 10) ->
                 yield pa.RecordBatch.from_arrays(
                     [*rows.columns[:len(names)], *(pa.array(c, pa.int64()) for c in columns)], [*names, *COUNTS])
 
-    schema = docs.schema
-    for name in COUNTS:
-        schema = schema.add(name, "long")
+    schema = StructType([*docs.schema, *(StructField(name, LongType()) for name in COUNTS)])
     return docs.withColumn("_text", F.col(text).cast("string")).mapInArrow(counted, schema)
 
 
