@@ -9,6 +9,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+_CLEAN_UP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def local_session(cores: int = 8, shuffle_partitions: int | None = None) -> SparkSession:
     """A local session with AQE on, the UI off and UTC as session time zone."""
@@ -61,8 +63,15 @@ def saved(df: DataFrame, name: str) -> DataFrame:
     """Write a frame to a new shared folder and read it back.
 
     This cuts the lineage: later jobs read files that survive a lost executor
-    instead of computing the frame again.
+    instead of computing the frame again.  The write's shuffle files are of no
+    more use then, and Spark removes them at its end.
     """
-    folder = shared_folder(df.sparkSession, name)
-    df.write.parquet(folder)
-    return df.sparkSession.read.schema(df.schema).parquet(folder)
+    spark = df.sparkSession
+    folder = shared_folder(spark, name)
+    before = spark.conf.get(_CLEAN_UP)
+    spark.conf.set(_CLEAN_UP, "true")
+    try:
+        df.write.parquet(folder)
+    finally:
+        spark.conf.set(_CLEAN_UP, before)
+    return spark.read.schema(df.schema).parquet(folder)
