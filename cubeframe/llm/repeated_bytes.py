@@ -144,8 +144,9 @@ def repeated_spans(docs: DataFrame, key: str = "doc_id", text: str = "text", dep
     unsure = met.filter("NOT later").groupBy("doc").agg(F.collect_list(F.struct("start", "count")).alias("spans"))
     single = (docs.join(unsure, "doc").select("doc", "text", "spans")
               .mapInArrow(strings, "doc long, start int, full long"))
-    edges = (single.withColumn("first", F.min("doc").over(Window.partitionBy("full"))).filter("doc > first")
-             .select("doc", F.col("start").alias("begin"), (F.col("start") + depth).alias("end")))
+    edges = saved(
+        single.withColumn("first", F.min("doc").over(Window.partitionBy("full"))).filter("doc > first")
+        .select("doc", F.col("start").alias("begin"), (F.col("start") + depth).alias("end")), "segment-edges")
     return whole.union(edges).withColumnRenamed("doc", key)
 
 
