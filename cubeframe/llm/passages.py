@@ -156,10 +156,12 @@ def _alike(docs: DataFrame, met: DataFrame, similarity: float) -> DataFrame:
         named.alias("x").join(named.alias("y"), F.expr("x.key = y.key AND x.name < y.name"))
         .select(F.col("x.name").alias("a"), F.col("y.name").alias("b")).distinct(), "paragraph-pairs")
     wanted = pairs.select(F.col("a").alias("name")).union(pairs.select("b")).distinct()
-    # Written first, so that Spark knows how few documents are asked for.
+    # Written first, so that Spark knows how few documents are asked for and
+    # can pick their texts by key before it shuffles them.
     example = saved(met.join(wanted, "name", "left_semi").groupBy("name").agg(F.min(F.struct("doc", "begin", "end")).alias("at"))
                     .groupBy("at.doc").agg(F.collect_list(F.struct("name", "at.begin", "at.end")).alias("spans")), "paragraph-places")
-    marked = saved(docs.join(example, "doc").select("text", "spans").mapInArrow(marks, "name long, marks array<long>"), "paragraph-marks")
+    asked = saved(example.select("doc"), "paragraph-documents")
+    marked = saved(docs.join(asked, "doc", "left_semi").join(example, "doc").select("text", "spans").mapInArrow(marks, "name long, marks array<long>"), "paragraph-marks")
     both = F.size(F.array_intersect("x.marks", "y.marks"))
     return (pairs.join(marked.alias("x"), F.col("a") == F.col("x.name")).join(marked.alias("y"), F.col("b") == F.col("y.name"))
             .filter(both >= similarity * (F.size("x.marks") + F.size("y.marks") - both)).select("a", "b"))
