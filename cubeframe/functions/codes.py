@@ -8,10 +8,10 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Period codes: annual 2019, quarterly 2019Q3, monthly 2019M07.
-ANNUAL = r"^[0-9]{4}$"
-QUARTER = r"^[0-9]{4}Q[1-4]$"
-MONTH = r"^[0-9]{4}M(0[1-9]|1[0-2])$"
-PERIOD = r"^[0-9]{4}(Q[1-4]|M(0[1-9]|1[0-2]))?$"
+ANNUAL = r"^[0-9]{4}\z"
+QUARTER = r"^[0-9]{4}Q[1-4]\z"
+MONTH = r"^[0-9]{4}M(0[1-9]|1[0-2])\z"
+PERIOD = r"^[0-9]{4}(Q[1-4]|M(0[1-9]|1[0-2]))?\z"
 
 
 def is_period(code: Column) -> Column:

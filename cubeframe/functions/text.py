@@ -12,10 +12,10 @@ SPELLED = {"æ": "ae", "ø": "oe", "å": "aa"}
 
 
 def _accent_table() -> tuple[str, str]:
-    """Latin letters with accents and their base letters, derived from Unicode
-    decomposition over the Latin-1 Supplement and Latin Extended-A blocks."""
+    """Letters with accents and their base letters: every letter that Unicode
+    decomposes to an ASCII letter with marks."""
     src, dst = [], []
-    for cp in range(0x00C0, 0x0180):
+    for cp in range(0x00C0, 0x10000):
         ch = chr(cp)
         base = unicodedata.normalize("NFD", ch)[0]
         if base != ch and base.isascii() and base.isalpha():
@@ -32,7 +32,7 @@ def slug(name: Column, empty: str = "doc") -> Column:
     s = F.lower(name)
     for letter, spelled in SPELLED.items():
         s = F.replace(s, F.lit(letter), F.lit(spelled))
-    s = F.translate(s, ACCENTED, BASE)
+    s = F.regexp_replace(F.translate(s, ACCENTED, BASE), r"\p{M}+", "")
     s = F.regexp_replace(s, "[^a-z0-9]+", "_")
     s = F.regexp_replace(s, "^_+|_+$", "")
     return F.when(F.coalesce(F.length(s), F.lit(0)) == 0, F.lit(empty)).otherwise(s)

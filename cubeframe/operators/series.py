@@ -19,8 +19,6 @@ from cubeframe.operators.rows import number_within
 MALE_LABELS = ("M", "Mænd", "Maend", "Mand", "Men", "Male", "Angutit", "Angut")
 FEMALE_LABELS = ("K", "Kvinder", "Kvinde", "Women", "Woman", "Female", "F", "Arnat", "Arnaq")
 
-MAX_GROUPS = 1_000
-
 
 def series_split(df: DataFrame, x: str, y: Column | str = "value", group: str | None = None) -> DataFrame:
     """Split a long table into ordered ``(x, y)`` series per group.
@@ -68,18 +66,19 @@ def negative_audit(df: DataFrame, group: str, y: str = "value") -> DataFrame:
         F.min(v).alias("min_value")).withColumn("has_negative", F.col("n_negative") > 0)
 
 
-def group_values(df: DataFrame, group: str, order: str | None = None) -> list[str]:
-    """Distinct non-null group values (a bounded collect).
+def group_values(df: DataFrame, group: str, order: str | None = None, given: Sequence[str] = ()) -> list[str]:
+    """The distinct group values that can decide a pyramid's sides.
 
-    Values come in order of first appearance by the ``order`` column, or
-    sorted when no order is given, since Spark rows have no order of their own.
+    These are the given values and the known labels that are present, and the
+    first three others: more of them change no choice.  Values come in order
+    of first appearance by the ``order`` column, or sorted when no order is
+    given, since Spark rows have no order of their own.
     """
     first = F.min(order) if order else F.min(group)
-    rows = (df.filter(F.col(group).isNotNull())
-            .groupBy(group).agg(first.alias("_first"))
-            .orderBy("_first", group).limit(MAX_GROUPS + 1).collect())
-    if len(rows) > MAX_GROUPS:
-        raise ValueError(f"more than {MAX_GROUPS} groups")
+    groups = df.filter(F.col(group).isNotNull()).groupBy(group).agg(first.alias("_first"))
+    known = F.col(group).cast("string").isin([*MALE_LABELS, *FEMALE_LABELS, *map(str, given)])
+    rows = (groups.filter(known).union(groups.filter(~known).orderBy("_first", group).limit(3))
+            .orderBy("_first", group).collect())
     return [str(r[0]) for r in rows]
 
 
@@ -121,7 +120,7 @@ def choose_sides(values: Sequence[str], given: Sequence[str] | None = None) -> t
 
 def pyramid_sides(df: DataFrame, group: str, given: Sequence[str] | None = None) -> DataFrame:
     """One row ``left, right`` chosen from the group values present."""
-    left, right = choose_sides(group_values(df, group), given)
+    left, right = choose_sides(group_values(df, group, given=given or ()), given)
     return df.sparkSession.createDataFrame([(left, right)], "left string, right string")
 
 

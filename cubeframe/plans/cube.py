@@ -139,7 +139,7 @@ def fetch(tables: CubeTables, table_id: str, selections: Mapping[str, object],
     lang = lang or _language_for(table_id)
     dims_rows = (tables.dimensions.filter((F.col("table_id") == table_id) & (F.col("lang") == lang))
                  .select("dim", "dim_text", "position", "eliminable").orderBy("position")
-                 .limit(64).collect())
+                 .collect())
     known = {r.dim for r in dims_rows} or set((*DIMS, "time"))
     for dim in selections:
         if dim not in known or dim not in (*DIMS, "time"):

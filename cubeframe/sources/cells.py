@@ -21,10 +21,10 @@ CELL_COLUMNS = [*CELL_KEY, "value", "status", "loaded_at"]
 
 # Valid member codes of each dimension (regular expressions over the code).
 MEMBER_PATTERNS = {
-    "district": r"^(A(0[1-9]|1[0-5])|T)$",
-    "gender": r"^[MKT]$",
-    "age": r"^(0|[1-9][0-9]?)$",
-    "origin": r"^[NUT]$",
+    "district": r"^(A(0[1-9]|1[0-5])|T)\z",
+    "gender": r"^[MKT]\z",
+    "age": r"^(0|[1-9][0-9]?)\z",
+    "origin": r"^[NUT]\z",
 }
 
 

@@ -6,9 +6,9 @@ swallow the records after it.  The keyword is the text
 before the first ``=`` outside quotes (with its parenthesised argument); the
 value is the rest, whole.  Quoted pieces are unquoted and joined, line breaks
 of continued values are removed and a list of quoted items keeps its commas.
-The ``DATA`` record is dropped, and a keyword repeated in one file keeps its
-last value.  The data block is cut off before tokenising, so only the short
-header goes through the record pattern.
+The ``DATA`` record is dropped, records after it count, and a keyword repeated
+in one file keeps its last value.  A data block that starts a record is removed
+before tokenising, so only the other, short records go through the pattern.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-DATA_START = r"(^|[\r\n;])[ \t]*DATA[ \t]*="
+DATA_BLOCK = r"^\s*DATA\s*=[^;]*+;?"
 LINE_END_RECORD = r";[ \t]*(?:\r?\n|$)"
 RECORD = r'((?:[^";]++|"[^"]*+(?:"|$))++)(?:;|$)'
 KEYWORD = r'(?s)^\s*((?:[^="]++|"[^"]*+")*+)=(.*)$'
@@ -24,9 +24,7 @@ KEYWORD = r'(?s)^\s*((?:[^="]++|"[^"]*+")*+)=(.*)$'
 
 def px_headers(files: DataFrame) -> DataFrame:
     """One row per file and keyword: ``file_id, table_id, keyword, value``."""
-    start = F.regexp_instr(F.col("payload"), F.lit(DATA_START))
-    header = F.when(start > 0, F.substring(F.col("payload"), 1, start)).otherwise(F.col("payload"))
-    lines = F.split(header, LINE_END_RECORD)
+    lines = F.transform(F.split("payload", LINE_END_RECORD), lambda l: F.regexp_replace(l, DATA_BLOCK, ""))
     records = F.flatten(F.transform(lines, lambda l: F.regexp_extract_all(l, F.lit(RECORD), 1)))
     exploded = files.select("file_id", "table_id", F.posexplode(records).alias("pos", "record"))
     keyword = F.trim(F.regexp_extract("record", KEYWORD, 1))

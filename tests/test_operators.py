@@ -239,3 +239,33 @@ def test_filters_reach_the_scan(spark, small):
     plan = current._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters: [IsNotNull(table_id), EqualTo(table_id,BEXST0000)]" in plan
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+
+
+def test_row_numbers_of_wide_frames_are_dense(spark):
+    df = spark.range(300_000).select((F.col("id") * 7919 % 300_007).alias("k"), F.col("id").cast("string").alias("a"), F.lit("x").alias("b"))
+    numbered = rows.number_rows(df, ["k"], partitions=7)
+    got = numbered.agg(F.count_distinct("row_no"), F.min("row_no"), F.max("row_no")).first()
+    assert tuple(got) == (300_000, 1, 300_000)
+
+
+def test_slugs_spell_every_accented_letter(spark):
+    from cubeframe.functions.text import slug
+
+    names = spark.createDataFrame([("Việt ș ǎ été",), ("éa Ærø",)], "n string")
+    assert [r[0] for r in names.select(slug(F.col("n"))).collect()] == ["viet_s_a_ete", "ea_aeroe"]
+
+
+def test_codes_with_a_final_line_break_are_malformed(spark):
+    from cubeframe.functions.codes import is_period
+
+    codes = spark.createDataFrame([("2020",), ("2020\n",), ("2020Q1\n",)], "c string")
+    assert [r[0] for r in codes.select(is_period(F.col("c"))).collect()] == [True, False, False]
+
+
+def test_px_records_after_and_inside_the_data_keyword(spark):
+    from cubeframe.sources.px import px_headers
+
+    # Made-up file: a note that names the keyword, and a record after the data.
+    text = 'TITLE="t";\nNOTE="a;DATA=b";\nDATA=1 ".." 2\n3;\nLAST="x";\n'
+    files = spark.createDataFrame([(1, "T", text)], "file_id long, table_id string, payload string")
+    assert {r["keyword"]: r["value"] for r in px_headers(files).collect()} == {"TITLE": "t", "NOTE": "a;DATA=b", "LAST": "x"}
