@@ -13,11 +13,14 @@ from pyspark.sql import functions as F
 from cubeframe.operators import audit
 from cubeframe.plans.context import CubeTables
 from cubeframe.session import shared_folder
-from cubeframe.sources.cells import CURRENT_CELLS_CTE, DIMS, write_current_table
+from cubeframe.sources.cells import CURRENT_CELLS_CTE, DIMS, current_cells, write_current_table
 
 # The current table's reference SQL sits beside its job in sources/cells.py.
 from cubeframe.sources.cells import CURRENT_CELLS_SQL
 
+CELLS_AS_LOADED_SQL = CURRENT_CELLS_SQL.replace(
+    "FROM cube_cells", "FROM (SELECT * FROM cube_cells WHERE loaded_at <= TIMESTAMP '2024-07-01 00:00:00') AS cube_cells")
+
 
 def current_table(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Validate raw cells, quarantine malformed rows and write the current table.
@@ -28,6 +31,15 @@ def current_table(spark: SparkSession, tables_dir: str, out_dir: str | None = No
     return write_current_table(spark, tables_dir, out_dir)
 
 
+def as_loaded_at(spark: SparkSession, tables_dir: str, as_of: str = "2024-07-01T00:00:00Z") -> DataFrame:
+    """The fact table as it stood at a load time, to reproduce a past publication.
+
+    Each cell shows its latest version loaded at or before ``as_of``.
+    """
+    loaded = F.col("loaded_at") <= F.lit(as_of).cast("timestamp")
+    return current_cells(CubeTables(spark, tables_dir).cells.filter(loaded))
+
+
 def revisions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Cells loaded more than once with differing values: first and latest."""
     return audit.cell_revisions(CubeTables(spark, tables_dir).cells)

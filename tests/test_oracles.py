@@ -11,6 +11,7 @@ from oracle import differences
 
 QUERIES = {
     "cells_current": (cells.current_table, cells.CURRENT_CELLS_SQL),
+    "cell_history_at": (cells.as_loaded_at, cells.CELLS_AS_LOADED_SQL),
     "cell_revisions": (cells.revisions, cells.CELL_REVISIONS_SQL),
     "late_cells": (cells.late, cells.LATE_CELLS_SQL),
     "totals_check": (cells.stored_totals, cells.TOTALS_CHECK_SQL),
