@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from cubeframe.operators import audit
 from cubeframe.plans.context import CubeTables
 from cubeframe.session import shared_folder
-from cubeframe.sources.cells import CURRENT_CELLS_CTE, DIMS, current_cells, write_current_table
+from cubeframe.sources.cells import CURRENT_CELLS_CTE, DIMS, current_cells, split_malformed, write_current_table
 
 # The current table's reference SQL sits beside its job in sources/cells.py.
 from cubeframe.sources.cells import CURRENT_CELLS_SQL
@@ -37,7 +37,8 @@ def as_loaded_at(spark: SparkSession, tables_dir: str, as_of: str = "2024-07-01T
     Each cell shows its latest version loaded at or before ``as_of``.
     """
     loaded = F.col("loaded_at") <= F.lit(as_of).cast("timestamp")
-    return current_cells(CubeTables(spark, tables_dir).cells.filter(loaded))
+    well_formed, _ = split_malformed(CubeTables(spark, tables_dir).cells.filter(loaded))
+    return current_cells(well_formed)
 
 
 def revisions(spark: SparkSession, tables_dir: str) -> DataFrame:
