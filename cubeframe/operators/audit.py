@@ -74,35 +74,28 @@ def totals_check(current: DataFrame, total_dims: Sequence[str] = TOTAL_DIMS,
 
     For each dimension D, a total is a cell whose D is ``T``; its parts are the
     cells equal in every other coordinate whose D is another non-null code.
-    Parts are summed by one aggregate and joined back null-safely on the other
-    coordinates.  A total is reported when it is null, a part is null, or the
-    sum differs by more than ``rel_tol`` relative (missing parts count as 0).
+    Every cell is counted once for each D it uses, with ``T`` in place of its
+    own code, so that a total and its parts meet in one group: one scan and one
+    aggregate, whose partial sums are made before the shuffle.  A total is
+    reported when it is null, a part is null, or the sum differs by more than
+    ``rel_tol`` relative (missing parts count as 0).
     """
-    out = None
-    for d in total_dims:
-        others = [c for c in CELL_KEY if c != d]
-        totals = current.filter(F.col(d) == "T").select(*CELL_KEY, F.col("value").alias("total_value"))
-        parts = (current.filter(F.col(d).isNotNull() & (F.col(d) != "T"))
-                 .groupBy(*others)
-                 .agg(F.sum("value").alias("parts_sum"),
-                      F.count(F.lit(1)).alias("n_parts"),
-                      F.count_if(F.col("value").isNull()).alias("n_null")))
-        parts = parts.select(*[F.col(c).alias(f"_p_{c}") for c in others],
-                             "parts_sum", "n_parts", "n_null")
-        cond = None
-        for c in others:
-            eq = F.col(c).eqNullSafe(F.col(f"_p_{c}"))
-            cond = eq if cond is None else cond & eq
-        joined = totals.join(parts, cond, "left").select(
-            "table_id", F.lit(d).alias("dim"), *DIMS, "time", "total_value", "parts_sum",
-            F.coalesce("n_parts", F.lit(0)).cast("long").alias("n_parts"),
-            F.coalesce("n_null", F.lit(0)).cast("long").alias("n_null"))
-        s = F.coalesce(F.col("parts_sum"), F.lit(0.0))
-        tv = F.col("total_value")
-        differs = F.abs(tv - s) > F.lit(rel_tol) * F.greatest(F.abs(tv), F.abs(s))
-        flagged = joined.filter(tv.isNull() | (F.col("n_null") > 0) | differs)
-        out = flagged if out is None else out.unionByName(flagged)
-    return out
+    uses = F.explode(F.filter(F.array(*[
+        F.struct(F.lit(d).alias("dim"), *[(F.lit("T") if c == d else F.col(c)).alias(c) for c in DIMS],
+                 (F.col(d) == "T").alias("is_total"))
+        for d in total_dims]), lambda use: use["is_total"].isNotNull()))
+    total, value = F.col("is_total"), F.col("value")
+    sums = (current.select("table_id", "time", "value", uses.alias("_use"))
+            .select("table_id", "time", "value", "_use.*")
+            .groupBy("table_id", "dim", *DIMS, "time")
+            .agg(F.bool_or(total).alias("_stored"),
+                 F.max(F.when(total, value)).alias("total_value"),
+                 F.sum(F.when(~total, value)).alias("parts_sum"),
+                 F.count_if(~total).alias("n_parts"),
+                 F.count_if(~total & value.isNull()).alias("n_null")))
+    stored, parts = F.col("total_value"), F.coalesce("parts_sum", F.lit(0.0))
+    differs = F.abs(stored - parts) > F.lit(rel_tol) * F.greatest(F.abs(stored), F.abs(parts))
+    return sums.filter(F.col("_stored") & (stored.isNull() | (F.col("n_null") > 0) | differs)).drop("_stored")
 
 
 def cell_coverage(cells: DataFrame, current: DataFrame) -> DataFrame:

@@ -6,8 +6,12 @@ are kept; otherwise the members are summed.  Which tables store totals and
 which dimensions they use is a per-table *profile*.  It is computed from the
 raw cells (the coordinates of current cells are exactly the distinct raw
 coordinates) with a partial aggregate, so it needs no shuffle of the facts and
-is one small row per table; Spark's adaptive execution sees its runtime size
-and broadcasts it into the join.
+is one small row per table.
+
+What elimination keeps depends on coordinates alone.  So these functions take
+cells with all their loaded versions, drop what is not needed first and only
+then shuffle the rest to pick each cell's latest version.  Current cells may be
+passed as well.
 """
 
 from __future__ import annotations
@@ -18,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cubeframe.functions.codes import glob_to_like
-from cubeframe.sources.cells import DIMS
+from cubeframe.sources.cells import DIMS, current_cells
 
 TOTAL = "T"
 
@@ -42,7 +46,16 @@ def _check_dims(dims: Iterable[str]) -> None:
             raise ValueError(f"unknown dimension: {d!r}; known are {', '.join((*DIMS, 'time'))}")
 
 
-def eliminate(current: DataFrame, profile: DataFrame, keep: Sequence[str] = (),
+def without_double_counts(cells: DataFrame, profile: DataFrame, dims: Sequence[str]) -> DataFrame:
+    """Only the stored totals in each of ``dims`` whose table has them."""
+    flags = profile.select("table_id", *[f"total_{d}" for d in dims])
+    cond: Column = F.lit(True)
+    for d in dims:
+        cond = cond & (~F.col(f"total_{d}") | (F.col(d) == TOTAL))
+    return cells.join(flags, "table_id").filter(cond).select(*cells.columns)
+
+
+def eliminate(cells: DataFrame, profile: DataFrame, keep: Sequence[str] = (),
               strict: bool = False) -> DataFrame:
     """Collapse every dimension not in ``keep`` (time is always kept).
 
@@ -51,16 +64,16 @@ def eliminate(current: DataFrame, profile: DataFrame, keep: Sequence[str] = (),
     """
     _check_dims(keep)
     keep = [d for d in keep if d != "time"]
-    eliminated = [d for d in DIMS if d not in keep]
-    flags = profile.select("table_id", *[f"total_{d}" for d in eliminated])
-    cond: Column = F.lit(True)
-    for d in eliminated:
-        cond = cond & (~F.col(f"total_{d}") | (F.col(d) == TOTAL))
-    kept = current.join(flags, "table_id").filter(cond)
+    kept = without_double_counts(cells, profile, [d for d in DIMS if d not in keep])
+    return add_up(current_cells(kept), keep, strict)
+
+
+def add_up(cells: DataFrame, keep: Sequence[str], strict: bool = False) -> DataFrame:
+    """Sum all given cells to ``table_id, *keep, time, value``; see ``eliminate``."""
     total = F.sum("value")
     if strict:
         total = F.when(F.count_if(F.col("value").isNull()) == 0, total)
-    return kept.groupBy("table_id", *keep, "time").agg(total.alias("value"))
+    return cells.groupBy("table_id", *keep, "time").agg(total.alias("value"))
 
 
 def select_items(dim: str, codes: Sequence[str]) -> Column:
@@ -75,14 +88,14 @@ def select_glob(dim: str, pattern: str) -> Column:
     return F.col(dim).like(glob_to_like(pattern))
 
 
-def select_cells(current: DataFrame, profile: DataFrame, selections: dict[str, Column]) -> DataFrame:
+def select_cells(cells: DataFrame, profile: DataFrame, selections: dict[str, Column]) -> DataFrame:
     """Apply per-dimension predicates, eliminate every other dimension.
 
     ``selections`` maps a dimension to a predicate built by ``select_items``
     or ``select_glob``; those dimensions are kept in the result.
     """
     _check_dims(selections)
-    filtered = current
+    filtered = cells
     for pred in selections.values():
         filtered = filtered.filter(pred)
     return eliminate(filtered, profile, keep=list(selections))
@@ -101,7 +114,7 @@ def latest_periods(time_members: DataFrame, n: int) -> DataFrame:
             .filter(F.col("_rank") <= n).select("table_id", F.col("code").alias("time")))
 
 
-def rollup_members(current: DataFrame, profile: DataFrame, groupings: DataFrame,
+def rollup_members(cells: DataFrame, profile: DataFrame, groupings: DataFrame,
                    grouping: str, dim: str) -> DataFrame:
     """Regroup the members of ``dim`` through a named grouping and sum them.
 
@@ -113,13 +126,8 @@ def rollup_members(current: DataFrame, profile: DataFrame, groupings: DataFrame,
     mapping = (groupings.filter((F.col("grouping") == grouping) & (F.col("dim") == dim))
                .select(F.col("code").alias(dim), "group_code", "group_label", "group_ordinal")
                .dropDuplicates([dim]))
-    mapped = current.join(mapping, dim)
-    other = [d for d in DIMS if d != dim]
-    flags = profile.select("table_id", *[f"total_{d}" for d in other])
-    cond: Column = F.lit(True)
-    for d in other:
-        cond = cond & (~F.col(f"total_{d}") | (F.col(d) == TOTAL))
-    return (mapped.join(flags, "table_id").filter(cond)
+    kept = without_double_counts(cells.filter(F.col(dim).isNotNull()), profile, [d for d in DIMS if d != dim])
+    return (current_cells(kept).join(mapping, dim)
             .groupBy("table_id", "group_code", "group_label", "group_ordinal", "time")
             .agg(F.sum("value").alias("value"))
             .select("table_id", "group_code", "group_label", "group_ordinal", "time", "value"))

@@ -113,21 +113,13 @@ def header_fields(body: Column) -> Column:
         F.when(date_at > 0, date_at).cast("int").alias("date_line"))
 
 
-def strip_body(body: Column, fields: Column, remove: Column | None = None) -> tuple[Column, Column]:
+def strip_body(body: Column, fields: Column) -> tuple[Column, Column]:
     """``(body text, cut)``: empty headings and early header lines removed, cut
-    at the end marker.
+    at the end marker."""
+    def gone(i: Column) -> Column:
+        found = [fields[f"{name}_line"] for name in ("logo", "subject", "date")]
+        return F.exists(F.array(*found), lambda at: at.between(1, HEADER_LINES) & (at == i + 1))
 
-    ``remove`` is an optional struct of booleans ``(logo, subject, date)``
-    saying which extracted lines may leave the body.
-    """
-    def drop(at: Column, allowed: Column) -> Column:
-        return F.coalesce(at, F.lit(0)).between(1, HEADER_LINES) & allowed
-
-    allow = remove if remove is not None else F.struct(
-        F.lit(True).alias("logo"), F.lit(True).alias("subject"), F.lit(True).alias("date"))
-    gone = lambda i: (drop(fields["logo_line"], allow["logo"]) & (fields["logo_line"] == i + 1)) | \
-        (drop(fields["subject_line"], allow["subject"]) & (fields["subject_line"] == i + 1)) | \
-        (drop(fields["date_line"], allow["date"]) & (fields["date_line"] == i + 1))
     kept = F.filter(body, lambda l, i: ~l.rlike(EMPTY_HEADING) & ~F.coalesce(gone(i), F.lit(False)))
     marker = F.array_position(F.transform(kept, lambda l: F.lower(F.trim(l)) == END_MARKER.lower()), True)
     cut_lines = F.when(marker > 0, F.slice(kept, 1, F.greatest(marker - 1, F.lit(0)))).otherwise(kept)
@@ -141,11 +133,9 @@ def _yaml_value(value: Column) -> Column:
 KEY = r"^([A-Za-z0-9_-]+)\s*:"
 
 
-def front_matter(fm_lines: Column, fields: Column, doc_slug: Column) -> tuple[Column, Column, Column]:
-    """``(front matter text, keys, added)`` with title, slug, logo, subject and
+def front_matter(fm_lines: Column, fields: Column, doc_slug: Column) -> tuple[Column, Column]:
+    """``(front matter text, keys)`` with title, slug, logo, subject and
     date appended when not empty and not already present.
-
-    ``added`` is a struct of booleans telling which fields were appended.
     """
     existing = F.transform(F.filter(fm_lines, lambda l: l.rlike(KEY)),
                            lambda l: F.regexp_extract(l, KEY, 1))
@@ -158,12 +148,7 @@ def front_matter(fm_lines: Column, fields: Column, doc_slug: Column) -> tuple[Co
     new_lines = F.transform(new, lambda c: F.concat(c["k"], F.lit(': "'), _yaml_value(c["v"]), F.lit('"')))
     text = F.array_join(F.concat(fm_lines, new_lines), "\n")
     keys = F.concat(existing, F.transform(new, lambda c: c["k"]))
-    added = F.struct(
-        (F.exists(new, lambda c: c["k"] == "title") | F.exists(new, lambda c: c["k"] == "logo"))
-        .alias("logo"),
-        F.exists(new, lambda c: c["k"] == "subject").alias("subject"),
-        F.exists(new, lambda c: c["k"] == "date").alias("date"))
-    return text, keys, added
+    return text, keys
 
 
 def spread(docs: DataFrame) -> DataFrame:
@@ -212,7 +197,7 @@ def doc_strip(docs: DataFrame) -> DataFrame:
 def doc_front_matter(docs: DataFrame) -> DataFrame:
     p = prepared(docs)
     fields = _nonempty_fields(F.col("fields"))
-    text, keys, _ = front_matter(F.col("fm_lines"), fields, F.col("slug"))
+    text, keys = front_matter(F.col("fm_lines"), fields, F.col("slug"))
     return p.select("doc_id", text.alias("front_matter"), keys.alias("keys"))
 
 
@@ -229,15 +214,16 @@ def convert(docs: DataFrame) -> DataFrame:
     """Whole clean-up: ``doc_id, slug, text`` with front matter, stripped body and
     rewritten links, plus ``has_title`` and ``has_date`` for reporting.
 
-    Extracted lines leave the body only when their field is newly added to
-    the front matter, so converting a converted document changes nothing.
+    A slug in a document's front matter shows that it was converted before; its
+    text stays as it is, so the job can run on its own output.
     """
     p = prepared(docs)
-    fields = _nonempty_fields(F.col("fields"))
-    fm_text, keys, added = front_matter(F.col("fm_lines"), fields, F.col("slug"))
-    p = p.withColumn("_fm", fm_text).withColumn("_keys", keys).withColumn("_added", added)
-    body, _ = strip_body(F.col("body_lines"), fields, F.col("_added"))
-    text = F.concat_ws("\n", F.lit("---"), F.col("_fm"), F.lit("---"), rewrite_links(body))
+    fm_text, keys = front_matter(F.col("fm_lines"), _nonempty_fields(F.col("fields")), F.col("slug"))
+    body, _ = strip_body(F.col("body_lines"), F.col("fields"))
+    converted = F.exists("fm_lines", lambda line: line.rlike(r"^slug\s*:"))
+    text = F.when(converted, F.col("text")).otherwise(
+        F.concat_ws("\n", F.lit("---"), fm_text, F.lit("---"), rewrite_links(body)))
+    p = p.withColumn("_keys", keys)
     return p.select("doc_id", "slug", text.alias("text"),
                     F.array_contains("_keys", "title").alias("has_title"),
                     F.array_contains("_keys", "date").alias("has_date"))

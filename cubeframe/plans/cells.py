@@ -7,6 +7,8 @@ session's shared job folder.
 
 from __future__ import annotations
 
+from itertools import combinations
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -67,43 +69,25 @@ def column_types(spark: SparkSession, tables_dir: str) -> DataFrame:
     return audit.infer_types(CubeTables(spark, tables_dir).current)
 
 
-MAX_LISTED_CUBES = 100_000  # cube IDs a union of extracts lists in scan filters
-
-
 def extracts_union(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Per-cube extracts holding only the dimensions each cube uses, unioned by name.
 
-    Cubes are grouped by the set of dimensions they use (at most 16 sets), so
-    there is one extract per set rather than one per cube.  The current cells
-    are written once to the job folder and every extract reads that table
-    (a semi-join on its cubes), so the cells are aggregated once, not once per
-    extract.
+    Cubes that use the same dimensions share an extract.  The current cells are
+    written once, in one folder for each set of dimensions, and every extract
+    reads its own folder only.
     """
     t = CubeTables(spark, tables_dir)
-    signature = F.concat_ws(",", *[F.when(F.col(f"uses_{d}"), F.lit(d)) for d in DIMS])
-    tagged = t.profile.select("table_id", signature.alias("sig"))
-    # One row per cube, collected under a cap so that each extract is a scan
-    # filter; beyond the cap each extract semi-joins the per-cube profile.
-    per_cube = tagged.limit(MAX_LISTED_CUBES + 1).collect()
-    listed = len(per_cube) <= MAX_LISTED_CUBES
-    sigs = sorted({r.sig for r in per_cube}) if listed else sorted(
-        r.sig for r in tagged.select("sig").distinct().limit(len(DIMS) ** 2 + 1).collect())
     out_dir = out_dir or shared_folder(spark, "extracts_current", tables_dir)
-    current = t.current.select("table_id", *DIMS, "time", "value")
-    current.write.mode("overwrite").parquet(out_dir)
+    used = F.concat_ws("-", *[F.when(F.col(f"uses_{d}"), F.lit(d)) for d in DIMS], F.lit("time"))
+    current = t.current.select("table_id", *DIMS, "time", "value").join(
+        t.profile.select("table_id", used.alias("dims")), "table_id")
+    current.write.mode("overwrite").partitionBy("dims").parquet(out_dir)
     written = spark.read.schema(current.schema).parquet(out_dir)
-    extracts = []
-    for sig in sigs:
-        used = [d for d in sig.split(",") if d]
-        if listed:
-            ids = sorted(r.table_id for r in per_cube if r.sig == sig)
-            cells = written.filter(F.col("table_id").isin(ids))
-        else:
-            cells = written.join(tagged.filter(F.col("sig") == sig).select("table_id"),
-                                 "table_id", "left_semi")
-        extracts.append(cells.select("table_id", *used, "time", "value"))
+    sets = [dims for n in range(len(DIMS) + 1) for dims in combinations(DIMS, n)]
     return audit.union_extracts(
-        extracts, ["table_id", *DIMS, "time", "value"])
+        [written.filter(F.col("dims") == "-".join([*dims, "time"])).select("table_id", *dims, "time", "value")
+         for dims in sets],
+        ["table_id", *DIMS, "time", "value"])
 
 
 def negative_measures(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -23,11 +23,11 @@ from cubeframe.sources.metadata import LATEST_META_CTE
 
 def age_gender_frame(t: CubeTables) -> DataFrame:
     table_id = t.largest_table(("gender", "age"))
-    current, profile = t.table_cells(table_id)
-    latest = current.agg(F.max("time").alias("time"))
+    cells = t.cells.filter(F.col("table_id") == table_id)
+    latest = cells.agg(F.max("time").alias("time"))
     # A one-row aggregate: the semi-join keeps cells of the greatest period.
-    at_latest = current.join(F.broadcast(latest), "time", "left_semi")
-    long = eliminate(at_latest, profile, keep=["gender", "age"])
+    at_latest = cells.join(F.broadcast(latest), "time", "left_semi")
+    long = eliminate(at_latest, t.profile, keep=["gender", "age"])
     labelled = label_columns(long, t.members, ["gender"], "en")
     return labelled.select(F.col("age").try_cast("long").alias("age"), "gender", "value")
 
@@ -73,7 +73,7 @@ def highlighted(spark: SparkSession, tables_dir: str, out_dir: str | None = None
 
 
 def time_series(t: CubeTables) -> DataFrame:
-    return eliminate(t.current, t.profile, keep=[])
+    return eliminate(t.cells, t.profile, keep=[])
 
 
 def axis_kinds(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cubeframe.operators.cube import eliminate, table_profile
+from cubeframe.session import saved
 from cubeframe.sources import metadata as md
 from cubeframe.sources.cells import CELL_KEY, current_cells, read_cells
 from cubeframe.sources.tables import read_table
@@ -16,8 +17,9 @@ from cubeframe.sources.tables import read_table
 class CubeTables:
     """Lazily built frames over one folder of raw tables.
 
-    Nothing here runs a Spark job except ``largest_table``, which collects a
-    single table ID.
+    Only two things here run Spark jobs: ``profile`` is written when first
+    used, so that Spark knows its true size in every later join, and
+    ``largest_table`` collects a single table ID.
     """
 
     def __init__(self, spark: SparkSession, tables_dir: str):
@@ -37,7 +39,7 @@ class CubeTables:
 
     @cached_property
     def profile(self) -> DataFrame:
-        return table_profile(self.cells)
+        return saved(table_profile(self.cells), "profile")
 
     @cached_property
     def replies(self) -> DataFrame:
@@ -82,5 +84,5 @@ class CubeTables:
 
     def long_frame(self, table_id: str, keep: tuple[str, ...]) -> DataFrame:
         """One table with every dimension but ``keep`` (and time) eliminated."""
-        current, profile = self.table_cells(table_id)
-        return eliminate(current, profile, keep=list(keep)).drop("table_id")
+        cells = self.cells.filter(F.col("table_id") == table_id)
+        return eliminate(cells, self.profile, keep=list(keep)).drop("table_id")

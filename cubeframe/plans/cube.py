@@ -25,14 +25,14 @@ from cubeframe.sources.metadata import LATEST_META_CTE
 def eliminate_all(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every cube collapsed to a time series: ``table_id, time, value``."""
     t = CubeTables(spark, tables_dir)
-    return ops.eliminate(t.current, t.profile, keep=[])
+    return ops.eliminate(t.cells, t.profile, keep=[])
 
 
 def items_in_every_cube(spark: SparkSession, tables_dir: str, dim: str = "gender",
                         codes: Sequence[str] = ("M", "K")) -> DataFrame:
     """Listed codes of one dimension in every cube that has it, others eliminated."""
     t = CubeTables(spark, tables_dir)
-    out = ops.select_cells(t.current, t.profile, {dim: ops.select_items(dim, codes)})
+    out = ops.select_cells(t.cells, t.profile, {dim: ops.select_items(dim, codes)})
     return out.select("table_id", dim, "time", "value")
 
 
@@ -40,7 +40,7 @@ def pattern_in_every_cube(spark: SparkSession, tables_dir: str, dim: str = "age"
                           pattern: str = "*0") -> DataFrame:
     """Codes matching a wildcard pattern in every cube that has the dimension."""
     t = CubeTables(spark, tables_dir)
-    out = ops.select_cells(t.current, t.profile, {dim: ops.select_glob(dim, pattern)})
+    out = ops.select_cells(t.cells, t.profile, {dim: ops.select_glob(dim, pattern)})
     return out.select("table_id", dim, "time", "value")
 
 
@@ -53,7 +53,7 @@ def latest_periods_of_every_cube(spark: SparkSession, tables_dir: str, n: int =
     """
     t = CubeTables(spark, tables_dir)
     periods = ops.latest_periods(t.time_members(lang), n)
-    picked = t.current.join(periods, ["table_id", "time"], "left_semi")
+    picked = t.cells.join(periods, ["table_id", "time"], "left_semi")
     return ops.eliminate(picked, t.profile, keep=[])
 
 
@@ -61,7 +61,7 @@ def rollup_every_cube(spark: SparkSession, tables_dir: str, grouping: str = "5-y
                       dim: str = "age") -> DataFrame:
     """Members regrouped through a named grouping and summed, per cube."""
     t = CubeTables(spark, tables_dir)
-    return ops.rollup_members(t.current, t.profile, t.table("member_groupings"), grouping, dim)
+    return ops.rollup_members(t.cells, t.profile, t.table("member_groupings"), grouping, dim)
 
 
 def labelled_cells(spark: SparkSession, tables_dir: str, lang: str = "en") -> DataFrame:
@@ -172,7 +172,9 @@ def fetch(tables: CubeTables, table_id: str, selections: Mapping[str, object],
                            & F.col("group_code").isin(list(sel.values)))
                    .select(F.col("code").alias(dim), "group_code").dropDuplicates([dim]))
         cells = cells.join(mapping, dim).withColumn(dim, F.col("group_code")).drop("group_code")
-    result = ops.eliminate(cells, profile, keep=keep).drop("table_id")
+    # Regrouped cells share coordinates and all count, so versions are picked before.
+    counted = ops.without_double_counts(cells, profile, [d for d in DIMS if d not in keep])
+    result = ops.add_up(counted, [d for d in keep if d != "time"]).drop("table_id")
     shown = [d for d in [*keep, "time"] if d not in regroup]
     codes_kept = set(val_code) if isinstance(val_code, (list, tuple, set)) else (
         set(shown) if val_code else set())

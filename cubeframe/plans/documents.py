@@ -40,17 +40,16 @@ def front_matter(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def convert(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Whole publication job: clean every document and write it under its slug.
+    """Whole publication job: clean every document and write it with its slug.
 
-    Writes ``<out_dir>/documents/slug=<slug>/`` text files holding the
-    cleaned documents, ``<out_dir>/table`` with one row per document and
-    ``<out_dir>/report`` listing documents without a date or a title.
+    Writes ``<out_dir>/table`` with one row per document, so that documents
+    with equal slugs stay apart, and ``<out_dir>/report`` listing documents
+    without a date or a title.
     """
     out_dir = out_dir or shared_folder(spark, "publications", tables_dir)
     converted = docs.convert(_publications(spark, tables_dir))
     converted.write.mode("overwrite").parquet(f"{out_dir}/table")
     table = spark.read.parquet(f"{out_dir}/table")
-    table.select("slug", "text").write.mode("overwrite").partitionBy("slug").text(f"{out_dir}/documents")
     (table.filter(~F.col("has_title") | ~F.col("has_date"))
      .select("doc_id", "slug", "has_title", "has_date")
      .write.mode("overwrite").parquet(f"{out_dir}/report"))

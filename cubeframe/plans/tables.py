@@ -16,7 +16,7 @@ from cubeframe.operators import crosstab as xt
 from cubeframe.operators import rows
 from cubeframe.operators.labels import label_columns
 from cubeframe.plans.context import CubeTables
-from cubeframe.session import shared_folder
+from cubeframe.session import saved, shared_folder
 from cubeframe.sources.cells import CURRENT_CELLS_CTE, TABLE_TOTALS_CTE, eliminated_where
 from cubeframe.sources.metadata import LATEST_META_CTE
 
@@ -174,7 +174,7 @@ def publication_crosstab(spark: SparkSession, tables_dir: str, out_dir: str | No
                          digits: int = 7, drop: dict | None = None) -> DataFrame:
     """Whole crosstab job: label, pivot, format, replace symbols, spans, write.
 
-    Writes the wide table, the column index, the header spans and a report of
+    Writes the formatted wide table, the column index, the header spans and a report of
     unmatched drop values under ``out_dir``; returns the table in long form:
     ``district, col_name, ordinal, cell``, one row per district and column.
     """
@@ -182,8 +182,8 @@ def publication_crosstab(spark: SparkSession, tables_dir: str, out_dir: str | No
     out_dir = out_dir or shared_folder(spark, "crosstab_publication", tables_dir)
     table_id = t.largest_table(("district", "gender"))
     long = t.long_frame(table_id, ("district", "gender")).withColumn("table_id", F.lit(table_id))
-    labelled = label_columns(long, t.members, ["district", "gender", "time"], "en").select(
-        "district", "gender", "time", "value")
+    labelled = saved(label_columns(long, t.members, ["district", "gender", "time"], "en").select(
+        "district", "gender", "time", "value"), "labelled")
     drop = drop or {}
     xt.unmatched_values(labelled, drop).write.mode("overwrite").parquet(f"{out_dir}/unmatched")
     index = xt.column_index(labelled, ["district"], ["time", "gender"], order="first_seen")
@@ -194,18 +194,17 @@ def publication_crosstab(spark: SparkSession, tables_dir: str, out_dir: str | No
     xt.header_spans(index, ["time", "gender"]).write.mode("overwrite").parquet(f"{out_dir}/spans")
     names = xt.collect_columns(index)
     table = xt.crosstab(labelled, ["time", "gender"], stubs=["district"], columns=names)
+    decimals = table.agg(*[F.max(fmt.significant_decimals(F.col(f"`{n}`"), digits)) for n in names]).first()
+    shown = table.select("district", *[
+        fmt.replace_missing(F.col(f"`{n}`"), fmt.replace_zero(
+            F.col(f"`{n}`"), fmt.format_fixed(F.col(f"`{n}`"), int(d or 0)))).alias(n)
+        for n, d in zip(names, decimals, strict=True)])
+    shown.write.mode("overwrite").parquet(f"{out_dir}/wide")
     # Long form: every district against every column, holes included.
-    cells = table.select("district", F.explode(F.array(*[
-        F.struct(F.lit(n).alias("col_name"), F.col(f"`{n}`").alias("v")) for n in names])).alias("_c"))
-    cells = cells.select("district", "_c.col_name", "_c.v").join(
-        index.select(F.col("name").alias("col_name"), "ordinal"), "col_name")
-    decimals = cells.groupBy("col_name").agg(
-        F.coalesce(F.max(fmt.significant_decimals(F.col("v"), digits)), F.lit(0)).alias("_d"))
-    text = fmt.replace_missing(F.col("v"), fmt.replace_zero(
-        F.col("v"), fmt.format_fixed(F.col("v"), F.col("_d"))))
-    result = cells.join(decimals, "col_name").select("district", "col_name", "ordinal", text.alias("cell"))
-    table.write.mode("overwrite").parquet(f"{out_dir}/wide")
-    return result
+    cells = spark.read.schema(shown.schema).parquet(f"{out_dir}/wide").select("district", F.explode(F.array(*[
+        F.struct(F.lit(n).alias("col_name"), F.col(f"`{n}`").alias("cell")) for n in names])).alias("_c"))
+    return (cells.select("district", "_c.*").join(index.select(F.col("name").alias("col_name"), "ordinal"), "col_name")
+            .select("district", "col_name", "ordinal", "cell"))
 
 
 # Reference SQL (DuckDB dialect) for the jobs above, one statement per job.

@@ -1,14 +1,11 @@
 """Streaming upsert of raw cube cells into the current fact table.
 
-Raw cells are read as a file stream.  Rows whose period code is malformed are
-written to a quarantine folder per micro-batch.  The others feed a streaming
-aggregate on the cell key that keeps the greatest ``(loaded_at, value,
-status)`` struct: Spark's state store holds the current version of every
-cell, checkpointed with the source offsets, so a stopped query restarts where
-it left off without losing or re-applying rows.  In update mode each
-micro-batch emits exactly the cells whose current version changed, and they
-are appended to the table's change log under ``batch_id=<n>``; a replayed
-batch overwrites its own folder, which makes the sink idempotent.  Reading
+Raw cells are read as a file stream.  Each micro-batch writes the latest version
+of its own cells to the table's change log, under ``batch_id=<n>``, and rows
+with a malformed period code to a quarantine folder.  No state is kept between
+batches.  The source offsets are checkpointed, so a stopped query restarts where
+it left off, and a replayed batch overwrites its own folders, so no row is lost
+or applied twice.  Reading
 the table takes the greatest version per cell over the log, which a late,
 older row can never win; ``compact`` folds the log into snapshots so that a
 read only merges the batches written since the newest one.
@@ -22,34 +19,27 @@ from pyspark.sql import types as T
 
 from cubeframe.functions.codes import is_period
 from cubeframe.session import shared_folder
-from cubeframe.sources.cells import CELL_COLUMNS, CELL_KEY, current_cells
+from cubeframe.sources.cells import CELL_COLUMNS, current_cells
 from cubeframe.sources.tables import SCHEMAS, table_path
 
-STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
-
-def _upsert_batch(out_dir: str):
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.select(*CELL_COLUMNS).write.mode("overwrite").parquet(
-            f"{out_dir}/changes/batch_id={batch_id}")
-    return write
-
-
-def _quarantine_batch(out_dir: str):
+def _write_batch(out_dir: str):
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn("reason", F.lit("bad_time")).write.mode("overwrite").parquet(
-            f"{out_dir}/quarantine/batch_id={batch_id}")
+        valid = F.coalesce(is_period(F.col("time")), F.lit(False))
+        (current_cells(batch.filter(valid)).select(*CELL_COLUMNS)
+         .write.mode("overwrite").parquet(f"{out_dir}/changes/batch_id={batch_id}"))
+        (batch.filter(~valid).withColumn("reason", F.lit("bad_time"))
+         .write.mode("overwrite").parquet(f"{out_dir}/quarantine/batch_id={batch_id}"))
     return write
 
 
 def start_upsert(spark: SparkSession, source: str, out_dir: str, files_per_batch: int | None = None,
                  available_now: bool = True):
-    """Start the two streaming queries (upsert and quarantine) over ``source``.
+    """Start the upsert of ``source`` and return the streaming query.
 
-    Returns the started queries; with ``available_now`` they stop by
-    themselves once every file present at start has been processed.
+    With ``available_now`` it stops by itself once every file present at start
+    has been processed.
     """
-    spark.conf.set("spark.sql.streaming.stateStore.providerClass", STATE_STORE)
     reader = spark.readStream.schema(SCHEMAS["cube_cells"])
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
@@ -58,20 +48,11 @@ def start_upsert(spark: SparkSession, source: str, out_dir: str, files_per_batch
         folder, name = source.rsplit("/", 1)
         reader = reader.option("basePath", folder)
         source = f"{folder}/{name[0]}[{name[1]}]{name[2:]}"
-    raw = reader.parquet(source)
-    valid = is_period(F.col("time"))
-    latest = (raw.filter(valid).groupBy(*CELL_KEY)
-              .agg(F.max(F.struct("loaded_at", "value", "status")).alias("_best"))
-              .select(*CELL_KEY, "_best.value", "_best.status", "_best.loaded_at"))
-    upsert = (latest.writeStream.outputMode("update").foreachBatch(_upsert_batch(out_dir))
-              .option("checkpointLocation", f"{out_dir}/_checkpoints/upsert"))
-    quarantine = (raw.filter(~valid).writeStream.outputMode("append")
-                  .foreachBatch(_quarantine_batch(out_dir))
-                  .option("checkpointLocation", f"{out_dir}/_checkpoints/quarantine"))
+    upsert = (reader.parquet(source).writeStream.foreachBatch(_write_batch(out_dir))
+              .option("checkpointLocation", f"{out_dir}/_checkpoint"))
     if available_now:
         upsert = upsert.trigger(availableNow=True)
-        quarantine = quarantine.trigger(availableNow=True)
-    return upsert.start(), quarantine.start()
+    return upsert.start()
 
 
 def _read_or_none(spark: SparkSession, path: str, schema) -> DataFrame | None:
@@ -145,8 +126,7 @@ def stream_upsert(spark: SparkSession, tables_dir: str, out_dir: str | None = No
     """
     source = table_path(tables_dir, "cube_cells")
     out_dir = out_dir or shared_folder(spark, "stream_upsert", source)
-    for query in start_upsert(spark, source, out_dir):
-        query.awaitTermination()
+    start_upsert(spark, source, out_dir).awaitTermination()
     compact(spark, out_dir)
     return read_current(spark, out_dir)
 

@@ -106,8 +106,8 @@ def front_matter(fm: list[str], fields: dict, doc_slug: str) -> tuple[str, list[
 def convert(name: str, text: str) -> str:
     _, fm, body = split_front_matter(text)
     fields = header_fields(body)
-    fm_text, _, added = front_matter(fm, fields, slug(name))
-    removable = [k for k in ("logo", "subject", "date") if k in added or
-                 (k == "logo" and "title" in added)]
-    stripped, _ = strip(body, fields, removable)
+    fm_text, keys, added = front_matter(fm, fields, slug(name))
+    if "slug" in keys and "slug" not in added:
+        return text
+    stripped, _ = strip(body, fields, ["logo", "subject", "date"])
     return "\n".join(["---", fm_text, "---", media_links(stripped)[0]])

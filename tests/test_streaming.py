@@ -32,24 +32,21 @@ def test_stop_restart_and_late_rows(spark, scratch):
     third = [("A", None, "M", "1", None, "2020", 9.0, None, T0 - day),
              ("A", None, "M", "2", None, "2020", None, "..", T0)]
     _batch(spark, first).write.parquet(os.path.join(source, "part=1"))
-    for q in upsert.start_upsert(spark, source, out):
-        q.awaitTermination()
+    upsert.start_upsert(spark, source, out).awaitTermination()
     after_first = {(r.gender, r.age): r.value for r in upsert.read_current(spark, out).collect()}
     assert after_first == {("M", "1"): 1.0, ("K", "1"): 2.0}
 
     # Restart on the same checkpoint after new files arrive.
     _batch(spark, second).write.parquet(os.path.join(source, "part=2"))
     _batch(spark, third).write.parquet(os.path.join(source, "part=3"))
-    for q in upsert.start_upsert(spark, source, out, files_per_batch=1):
-        q.awaitTermination()
+    upsert.start_upsert(spark, source, out, files_per_batch=1).awaitTermination()
     final = upsert.read_current(spark, out)
     everything = _batch(spark, first + second + third).filter(F.col("time") != "20X0")
     expected = sorted(map(tuple, current_cells(everything).select(*CELL_COLUMNS).collect()), key=repr)
     assert sorted(map(tuple, final.collect()), key=repr) == expected
 
     # A rerun with nothing new changes nothing and applies nothing twice.
-    for q in upsert.start_upsert(spark, source, out):
-        q.awaitTermination()
+    upsert.start_upsert(spark, source, out).awaitTermination()
     assert sorted(map(tuple, upsert.read_current(spark, out).collect()), key=repr) == expected
     quarantined = spark.read.parquet(os.path.join(out, "quarantine"))
     assert [r.time for r in quarantined.collect()] == ["20X0"]
@@ -60,8 +57,7 @@ def test_stop_restart_and_late_rows(spark, scratch):
     assert sorted(map(tuple, upsert.read_current(spark, out).collect()), key=repr) == expected
     fourth = [("A", None, "K", "1", None, "2020", 8.0, None, T0 + 2 * day)]
     _batch(spark, fourth).write.parquet(os.path.join(source, "part=4"))
-    for q in upsert.start_upsert(spark, source, out):
-        q.awaitTermination()
+    upsert.start_upsert(spark, source, out).awaitTermination()
     everything = everything.unionByName(_batch(spark, fourth))
     expected = sorted(map(tuple, current_cells(everything).select(*CELL_COLUMNS).collect()), key=repr)
     assert sorted(map(tuple, upsert.read_current(spark, out).collect()), key=repr) == expected
