@@ -1,17 +1,19 @@
 """Remove passages that documents share with earlier documents.
 
-Two kinds of passages are compared, one after the other:
+Two kinds of passages are compared, both in the whole texts:
 
 1. Windows of a fixed number of words at starts that the words themselves
    choose, so a passage pasted into different paragraphs is still cut alike.
    These match word for word.
-2. Paragraphs (lines, or what the windows left of them), by MinHash bands over
-   their word shingles.  Paragraphs that collide in a band are verified by
-   their exact Jaccard similarity.
+2. Paragraphs (lines), by name for equal ones and by MinHash bands over their
+   word shingles for similar ones.  Differing paragraphs that collide in a band
+   are verified by their exact Jaccard similarity.
 
 Matching passages form clusters, of paragraphs by connected components.  A
-cluster keeps the copies in its first document and loses all others.  As the
-windows go first, the many versions of an edited text do not meet as pairs.
+cluster keeps the copies in its first document and loses all others.  Equal
+paragraphs are compared once.  The many versions of an edited paragraph are
+linked inside their bucket, where a version that is linked already needs no
+further links, so their pairs are never listed.
 
 Copies inside one Arrow batch are settled before the shuffle, so a passage in
 a third of all documents sends few rows to its bucket.
@@ -20,6 +22,7 @@ a third of all documents sends few rows to its bucket.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -53,7 +56,7 @@ def _line_starts(data: np.ndarray, words: Words) -> np.ndarray:
 
 
 def _windows(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Document, first and last byte, name and bucket of a block's windows."""
+    """Document, first and last byte and name of a block's windows."""
     words = find_words(data, offsets)
     marks, place, bounds = shingles(words, SHINGLE)
     first = _line_starts(data, words)[:-1]
@@ -64,7 +67,7 @@ def _windows(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
     first = first[first + WINDOW <= words.bounds[1:][words.doc[first]]]
     names = hash_runs(words.hash, first, first + WINDOW)
     doc = words.doc[first]
-    return doc, words.start[first] - offsets[doc], words.end[first + WINDOW - 1] - offsets[doc], names, names[:, None]
+    return doc, words.start[first] - offsets[doc], words.end[first + WINDOW - 1] - offsets[doc], names
 
 
 def _paragraphs(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
@@ -84,61 +87,95 @@ def _paragraphs(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]
     return doc, words.start[first] - offsets[doc], words.end[last - 1] - offsets[doc], hash_runs(words.hash, first, last), keys
 
 
-def _rows(doc: np.ndarray, begin: np.ndarray, end: np.ndarray, name: np.ndarray, keys: np.ndarray) -> pa.RecordBatch:
-    """One row per passage and bucket.  A copy of an earlier document's passage
-    in the same batch has a single row, in any bucket, with that document."""
-    _, group = np.unique(name, return_inverse=True)
-    first = np.full(group.max(initial=-1) + 1, np.iinfo(np.int64).max)
-    np.minimum.at(first, group, doc)
-    settled = doc > first[group]
-    bands = np.where(settled, 1, keys.shape[1])
-    row = np.repeat(np.arange(len(doc)), bands)
-    band = np.arange(len(row)) - np.repeat(np.cumsum(bands) - bands, bands)
-    key = np.where(settled[row], mix(doc[row].astype(np.uint64) + name[row]), keys[row, band])
-    return pa.RecordBatch.from_arrays([
-        pa.array(key.view(np.int64)), pa.array(name[row].view(np.int64)), pa.array(doc[row]),
-        pa.array(first[group][row], mask=~settled[row]),
-        pa.array(begin[row].astype(np.int32)), pa.array(end[row].astype(np.int32))], _COLUMNS)
-
-
-def _met(docs: DataFrame, find: Callable, name: str) -> DataFrame:
-    """The passages of ``docs`` whose bucket holds more than one document.
-
-    Bytes in the spans of an optional third column count as line ends.
-    """
+def _found(docs: DataFrame, find: Callable, rows: Callable, schema: str) -> DataFrame:
+    """What ``rows`` makes of the passages that ``find`` sees in each batch."""
 
     def passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids, found = batch.column(0).to_numpy(), []
             for row, data, offsets in byte_blocks(batch.column(1)):
-                if batch.num_columns > 2:
-                    data = data.copy()
-                    for own, at in zip(batch.column(2).slice(row, len(offsets) - 1), offsets, strict=False):
-                        if own.is_valid:
-                            for begin, end in zip(*(x.to_numpy() for x in own.values.flatten()), strict=True):
-                                data[at + begin:at + end] = 10
                 doc, *rest = find(data, offsets)
                 found.append((ids[row + doc], *rest))
             if found:
-                yield _rows(*map(np.concatenate, zip(*found, strict=True)))
+                yield rows(*map(np.concatenate, zip(*found, strict=True)))
+
+    return docs.mapInArrow(passages, schema)
+
+
+def _window_rows(doc: np.ndarray, begin: np.ndarray, end: np.ndarray, name: np.ndarray) -> pa.RecordBatch:
+    """One row per window.  A copy of an earlier document's window in the same
+    batch has that document and a bucket of its own."""
+    _, group = np.unique(name, return_inverse=True)
+    first = np.full(group.max(initial=-1) + 1, np.iinfo(np.int64).max)
+    np.minimum.at(first, group, doc)
+    settled = doc > first[group]
+    key = np.where(settled, mix(doc.astype(np.uint64) + name), name)
+    return pa.RecordBatch.from_arrays([
+        pa.array(key.view(np.int64)), pa.array(name.view(np.int64)), pa.array(doc), pa.array(first[group], mask=~settled),
+        pa.array(begin.astype(np.int32)), pa.array(end.astype(np.int32))], _COLUMNS)
 
+
+def _met_windows(docs: DataFrame) -> DataFrame:
+    """The windows that more than one document holds."""
     n = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     bucket = Window.partitionBy("key")
     return saved(
-        docs.mapInArrow(passages, _SCHEMA).repartition(n, "key")
+        _found(docs, _windows, _window_rows, _SCHEMA).repartition(n, "key")
         .withColumns({"first": F.min("doc").over(bucket), "last": F.max("doc").over(bucket)})
-        .filter("earlier IS NOT NULL OR first < last").drop("first", "last"), name)
+        .filter("earlier IS NOT NULL OR first < last").drop("key", "first", "last"), "windows")
+
 
+def _paragraph_rows(doc: np.ndarray, begin: np.ndarray, end: np.ndarray, name: np.ndarray, keys: np.ndarray) -> pa.RecordBatch:
+    """One row per paragraph; only the first of equal ones has buckets."""
+    fresh = np.zeros(len(name), bool)
+    fresh[np.unique(name, return_index=True)[1]] = True
+    ends = np.append(0, np.cumsum(fresh * keys.shape[1])).astype(np.int32)
+    return pa.RecordBatch.from_arrays([
+        pa.array(name.view(np.int64)), pa.array(doc), pa.array(begin.astype(np.int32)), pa.array(end.astype(np.int32)),
+        pa.ListArray.from_arrays(pa.array(ends), pa.array(keys[fresh].ravel().view(np.int64)))], ["name", "doc", "begin", "end", "keys"])
 
-def _later(placed: DataFrame) -> DataFrame:
+
+def _later(placed: DataFrame, first: str = "doc") -> DataFrame:
     """Passages outside the first document of their ``cluster``."""
-    kept = placed.groupBy("cluster").agg(F.min(F.coalesce("earlier", "doc")).alias("kept_in"))
+    kept = placed.groupBy("cluster").agg(F.min(F.expr(first)).alias("kept_in"))
     return placed.join(kept, "cluster").filter("doc > kept_in").select("doc", "begin", "end", "kept_in")
 
 
-def _alike(docs: DataFrame, met: DataFrame, similarity: float) -> DataFrame:
-    """Pairs of differing paragraphs of one bucket with a Jaccard similarity of
-    at least ``similarity``."""
+def link_similar(marks: np.ndarray, size: np.ndarray, similarity: float) -> tuple[np.ndarray, np.ndarray]:
+    """Links that connect the same sets as all pairs with a Jaccard similarity
+    of at least ``similarity`` do, at most one fewer than there are sets.
+
+    ``marks`` holds the distinct members of the sets, one set after the other,
+    and ``size`` their numbers, at least 1.
+    """
+    _, marks = np.unique(marks, return_inverse=True)
+    bounds = np.append(0, np.cumsum(size))
+    held = np.zeros(len(marks), bool)
+    left, rest, reached = np.arange(len(size)), marks, []
+    a, b = [np.empty(0, np.int64)], [np.empty(0, np.int64)]
+    while len(left):
+        if reached:
+            at = reached.pop()
+        else:
+            at, left, rest = left[0], left[1:], rest[size[left[0]]:]
+            if not len(left):
+                break
+        own = marks[bounds[at]:bounds[at + 1]]
+        held[own] = True
+        both = np.add.reduceat(held[rest], np.cumsum(size[left]) - size[left], dtype=np.int64)
+        held[own] = False
+        near = both >= similarity * (size[at] + size[left] - both)
+        if near.any():
+            a.append(np.full(near.sum(), at))
+            b.append(left[near])
+            reached += left[near].tolist()
+            rest, left = rest[np.repeat(~near, size[left])], left[~near]
+    return np.concatenate(a), np.concatenate(b)
+
+
+def _alike(docs: DataFrame, paragraphs: DataFrame, similarity: float) -> DataFrame:
+    """Links between differing paragraphs that share a bucket and have a Jaccard
+    similarity of at least ``similarity``, as far as they connect anything."""
 
     def marks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -151,20 +188,42 @@ def _alike(docs: DataFrame, met: DataFrame, similarity: float) -> DataFrame:
                     held.append(np.unique(shingles(find_words(own, np.array([0, len(own)])), SHINGLE)[0]).view(np.int64))
             yield pa.RecordBatch.from_arrays([pa.array(names, pa.int64()), pa.array(held, pa.list_(pa.int64()))], ["name", "marks"])
 
-    named = met.filter("earlier IS NULL").select("key", "name").distinct()
-    pairs = saved(
-        named.alias("x").join(named.alias("y"), F.expr("x.key = y.key AND x.name < y.name"))
-        .select(F.col("x.name").alias("a"), F.col("y.name").alias("b")).distinct(), "paragraph-pairs")
-    wanted = pairs.select(F.col("a").alias("name")).union(pairs.select("b")).distinct()
+    def links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Buckets follow each other; the last of a batch can go on in the next."""
+        rest = None
+        for batch in chain(batches, [None]):
+            parts = [rows for rows in (rest, batch) if rows is not None and len(rows)]
+            if not parts:
+                continue
+            rows = pa.concat_batches(parts)
+            key, name = rows.column(0).to_numpy(), rows.column(1).to_numpy()
+            edge = np.append(np.flatnonzero(np.append(True, key[1:] != key[:-1])), len(key))
+            if batch is not None:
+                rest, edge = rows.slice(int(edge[-2])), edge[:-1]
+            held, size = rows.column(2).flatten().to_numpy(), rows.column(2).value_lengths().to_numpy().astype(np.int64)
+            bounds = np.append(0, np.cumsum(size))
+            found = [(np.empty(0, np.int64),) * 2]
+            for first, last in zip(edge[:-1], edge[1:], strict=True):
+                a, b = link_similar(held[bounds[first]:bounds[last]], size[first:last], similarity)
+                found.append((name[first + a], name[first + b]))
+            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(x)) for x in zip(*found, strict=True)], ["a", "b"])
+
+    n = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    bucket = Window.partitionBy("key")
+    shared = saved(
+        paragraphs.select("name", F.explode("keys").alias("key")).repartition(n, "key")
+        .withColumns({"least": F.min("name").over(bucket), "most": F.max("name").over(bucket)})
+        .filter("least < most").select("key", "name").distinct(), "paragraph-buckets")
     # Written first, so that Spark knows how few documents are asked for and
     # can pick their texts by key before it shuffles them.
-    example = saved(met.join(wanted, "name", "left_semi").groupBy("name").agg(F.min(F.struct("doc", "begin", "end")).alias("at"))
+    example = saved(paragraphs.join(shared.select("name").distinct(), "name", "left_semi")
+                    .groupBy("name").agg(F.min(F.struct("doc", "begin", "end")).alias("at"))
                     .groupBy("at.doc").agg(F.collect_list(F.struct("name", "at.begin", "at.end")).alias("spans")), "paragraph-places")
     asked = saved(example.select("doc"), "paragraph-documents")
-    marked = saved(docs.join(asked, "doc", "left_semi").join(example, "doc").select("text", "spans").mapInArrow(marks, "name long, marks array<long>"), "paragraph-marks")
-    both = F.size(F.array_intersect("x.marks", "y.marks"))
-    return (pairs.join(marked.alias("x"), F.col("a") == F.col("x.name")).join(marked.alias("y"), F.col("b") == F.col("y.name"))
-            .filter(both >= similarity * (F.size("x.marks") + F.size("y.marks") - both)).select("a", "b"))
+    marked = saved(docs.join(asked, "doc", "left_semi").join(example, "doc").select("text", "spans")
+                   .mapInArrow(marks, "name long, marks array<long>").dropDuplicates(["name"]), "paragraph-marks")
+    return (shared.join(marked, "name").select("key", "name", "marks").repartition(n, "key").sortWithinPartitions("key")
+            .mapInArrow(links, "a long, b long").distinct())
 
 
 def shared_passages(docs: DataFrame, key: str = "doc_id", text: str = "text", similarity: float = 0.8) -> DataFrame:
@@ -176,11 +235,10 @@ def shared_passages(docs: DataFrame, key: str = "doc_id", text: str = "text", si
     text, and don't remove each other's passages.
     """
     docs = docs.select(F.col(key).cast("long").alias("doc"), F.col(text).cast("string").alias("text")).filter("doc IS NOT NULL")
-    windows = saved(_later(_met(docs, _windows, "windows").withColumn("cluster", F.col("name"))), "shared-windows")
-    gone = windows.groupBy("doc").agg(F.collect_list(F.struct("begin", "end")).alias("spans"))
-    met = _met(docs.join(gone, "doc", "left").select("doc", "text", "spans"), _paragraphs, "paragraphs")
-    clusters = components(_alike(docs, met, similarity), "paragraph-clusters")
-    placed = (met.drop("key").distinct().join(clusters.withColumnRenamed("node", "name"), "name", "left")
+    windows = _later(_met_windows(docs).withColumn("cluster", F.col("name")), "coalesce(earlier, doc)")
+    paragraphs = saved(_found(docs, _paragraphs, _paragraph_rows, "name long, doc long, begin int, end int, keys array<long>"), "paragraphs")
+    clusters = components(_alike(docs, paragraphs, similarity), "paragraph-clusters")
+    placed = (paragraphs.drop("keys").join(clusters.withColumnRenamed("node", "name"), "name", "left")
               .withColumn("cluster", F.coalesce("component", "name")))
     return windows.union(_later(placed)).withColumnRenamed("doc", key)
 

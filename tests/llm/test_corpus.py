@@ -17,7 +17,7 @@ from cubeframe.llm import packing, pieces, token_blocks
 from cubeframe.llm.components import components
 from cubeframe.llm.licenses import NOTICES, find_licenses
 from cubeframe.llm.neighbours import nearest
-from cubeframe.llm.passages import remove_passages, shared_passages
+from cubeframe.llm.passages import link_similar, remove_passages, shared_passages
 from cubeframe.llm.repeated_bytes import remove_repeats
 from cubeframe.llm.repetition import judge_repetition, repeated_runs
 from cubeframe.llm.simhash import byte_groups, fingerprint, links, near_duplicates, one_per_group
@@ -315,3 +315,29 @@ def test_passages_inside_other_text_are_cut_from_later_documents(spark):
     for i in range(2, 9):
         left = set(after[i].split())
         assert len(left & set(passage.split())) < 25 and set(prose(300 + i, 60).split()) <= left
+
+
+def test_edited_paragraphs_are_removed_whole(spark):
+    paragraph = prose(14, 60).split()
+    edited = " ".join([*paragraph[:39], "other", *paragraph[40:]])
+    rows = [(1, " ".join(paragraph)), (2, f"{prose(15, 30)}\n{edited}\n{prose(16, 30)}")]
+    after = {r["doc_id"]: r["text"] for r in remove_passages(spark.createDataFrame(rows, DOCS)).collect()}
+    assert after == {1: rows[0][1], 2: f"{prose(15, 30)}\n\n{prose(16, 30)}"}
+
+
+def test_links_connect_what_all_similar_pairs_connect():
+    draw = random.Random(6)
+    for _ in range(30):
+        bases = [draw.sample(range(1000), 30) for _ in range(3)]
+        sets = [sorted({*draw.sample(draw.choice(bases), draw.randint(24, 30)), *draw.sample(range(1000), draw.randint(0, 2))}) for _ in range(40)]
+
+        def groups(pairs):
+            group = list(range(len(sets)))
+            for a, b in pairs:
+                group = [group[a] if g == group[b] else g for g in group]
+            return {frozenset(i for i, g in enumerate(group) if g == h) for h in group}
+
+        pairs = [(a, b) for a, b in combinations(range(len(sets)), 2)
+                 if len({*sets[a]} & {*sets[b]}) >= 0.8 * len({*sets[a]} | {*sets[b]})]
+        a, b = link_similar(np.concatenate(sets), np.array([len(s) for s in sets]), 0.8)
+        assert len(a) < len(sets) and groups(zip(a, b, strict=True)) == groups(pairs)
