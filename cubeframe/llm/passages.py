@@ -38,8 +38,6 @@ SHINGLE = 5
 #: 1 - (1 - 0.8^3)^8 = 0.997.
 BANDS, ROWS = 8, 3
 _ORDERS = mix(np.arange(1, BANDS * ROWS + 1, dtype=np.uint64)) | np.uint64(1)
-#: Shortest paragraph, in words.
-PARAGRAPH = 20
 #: A window starts at every line and at the least shingle of every ``STARTS``, so any passage of
 #: ``WINDOW + STARTS - 1`` = 36 words or more has a whole one.
 WINDOW, STARTS = 25, 12
@@ -71,11 +69,12 @@ def _windows(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
 
 
 def _paragraphs(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Document, first and last byte, name and buckets of a block's paragraphs."""
+    """Document, first and last byte, name and buckets of a block's paragraphs,
+    those that have a shingle."""
     words = find_words(data, offsets)
     marks, place, _ = shingles(words, SHINGLE)
     edge = _line_starts(data, words)
-    long = np.diff(edge) >= PARAGRAPH
+    long = np.diff(edge) >= SHINGLE
     first, last = edge[:-1][long], edge[1:][long]
     keys = np.zeros((len(first), BANDS), np.uint64)
     if len(first):
@@ -230,7 +229,8 @@ def shared_passages(docs: DataFrame, key: str = "doc_id", text: str = "text", si
     """``(key, begin, end, kept_in)``: byte spans of passages to remove, and the
     first document of their cluster, which keeps them.  Spans may overlap.
 
-    Case does not count.  Null, empty and short texts have no passages; rows
+    Case does not count.  Null and empty texts and those of fewer than five words
+    have no passages; rows
     with a null key take no part.  Rows that share a key must share their
     text, and don't remove each other's passages.
     """

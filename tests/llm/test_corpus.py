@@ -325,6 +325,13 @@ def test_edited_paragraphs_are_removed_whole(spark):
     assert after == {1: rows[0][1], 2: f"{prose(15, 30)}\n\n{prose(16, 30)}"}
 
 
+def test_short_lines_stay_only_in_their_first_document(spark):
+    line, four = prose(17, 9), prose(18, 4)
+    rows = [(i, f"{prose(400 + i, 12)}\n{line}\n{four}") for i in range(1, 6)] + [(6, prose(19, 5)), (7, prose(19, 5))]
+    after = {r["doc_id"]: r["text"] for r in remove_passages(spark.createDataFrame(rows, DOCS).repartition(3)).collect()}
+    assert after == {1: rows[0][1], 6: prose(19, 5), 7: ""} | {i: f"{prose(400 + i, 12)}\n\n{four}" for i in range(2, 6)}
+
+
 def test_links_connect_what_all_similar_pairs_connect():
     draw = random.Random(6)
     for _ in range(30):
