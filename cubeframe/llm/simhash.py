@@ -119,6 +119,14 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text",
 
 def one_per_group(docs: DataFrame, key: str = "doc_id", text: str = "text",
                   size: int = 3, distance: int = 3) -> DataFrame:
-    """The rows of ``docs`` whose key is the smallest of their component."""
-    kept = near_duplicates(docs, key, text, size, distance).filter(F.col(key) == F.col("component_id"))
-    return docs.join(kept.select(key).distinct(), key, "left_semi").select(docs.columns)
+    """One row of every component of ``docs``: that with the smallest key.
+
+    A row with a null key stays if its component has no other keys; of rows
+    that share the smallest key one stays.
+    """
+    # Written first, so that every use sees the same row numbers.
+    rows = saved(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered-documents")
+    kept = (near_duplicates(rows, "_row", text, size, distance)
+            .join(rows.select("_row", F.col(key).alias("_key")), "_row").groupBy("component_id")
+            .agg(F.min(F.struct(F.col("_key").isNull().alias("no_key"), "_key", "_row")).alias("first")))
+    return rows.join(kept.select("first._row"), "_row", "left_semi").select(docs.columns)

@@ -84,10 +84,16 @@ def test_near_duplicates_group_copies_and_blank_texts(spark):
     docs = spark.createDataFrame([(*r, "x") for r in rows], DOCS + ", component string")
     got = sorted((r["doc_id"], r["component_id"]) for r in near_duplicates(docs).collect())
     assert got == [(4, 4), (5, 4), (6, 6), (7, 6), (8, 8), (8, 8), (9, 4)]
-    assert sorted(r["doc_id"] for r in one_per_group(docs).collect()) == [4, 6, 8, 8]
+    assert sorted(r["doc_id"] for r in one_per_group(docs).collect()) == [4, 6, 8]
     assert near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_every_group_keeps_one_row_also_without_keys(spark):
+    rows = [(None, prose(20, 80)), (None, prose(21, 80)), (None, prose(21, 80)), (None, prose(22, 80)), (3, prose(22, 80)), (3, prose(22, 80))]
+    kept = [tuple(r) for r in one_per_group(spark.createDataFrame(rows, DOCS).repartition(3)).collect()]
+    assert sorted(kept, key=str) == sorted([rows[0], rows[1], rows[4]], key=str)
+
+
 # Licenses
 
 def test_licenses_are_found_wherever_they_stand(spark):
