@@ -9,6 +9,7 @@ shingles in the window then decides.
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator, Mapping
 
 import numpy as np
@@ -58,15 +59,42 @@ def _template(text: str) -> np.ndarray:
     return np.unique(shingles(words, SHINGLE)[0])
 
 
+def _copies(place: np.ndarray, marks: np.ndarray, size: int, least: float) -> list[tuple[int, int]]:
+    """First word and number of distinct shingles of every copy of a template.
+
+    ``place`` and ``marks`` are the template's shingles in a text, in order.  A
+    copy has at least ``least`` of the template's ``size`` shingles within twice
+    as many words.  Two copies never have shingles less than ``SHINGLE`` words
+    apart, as none crosses from one to the other.
+    """
+    copies = []
+    first, held, whole = 0, Counter(), False
+    for at, mark in enumerate(marks.tolist()):
+        apart = at > first and place[at] - place[at - 1] >= SHINGLE
+        if whole and apart and (mark in held or place[at] - place[first] >= size):
+            copies.append((int(place[first]), len(held)))
+            first, held, whole = at, Counter(), False
+        held[mark] += 1
+        # Before a copy is whole, what lies too far back or comes again later is not part of it.
+        while not whole and (place[at] - place[first] >= 2 * size or held[int(marks[first])] > 1 and first < at):
+            held[int(marks[first])] -= 1
+            held += Counter()
+            first += 1
+        whole = whole or len(held) >= least * size
+    if whole:
+        copies.append((int(place[first]), len(held)))
+    return copies
+
+
 def find_licenses(docs: DataFrame, templates: Mapping[str, str] = NOTICES, key: str = "doc_id",
                   text: str = "text", least: float = 0.8) -> DataFrame:
     """``(key, license, first_word, containment)`` for every copy found.
 
     A copy holds at least ``least`` of the template's distinct five-word
-    shingles; case and punctuation don't count.  ``first_word`` is the first
-    shared word of the best window; windows that touch are one copy.  Null,
-    empty and short texts give no rows, repeated rows repeat theirs.  The
-    templates travel with the task and are meant to be a reviewed list.
+    shingles; case and punctuation don't count.  ``first_word`` is the copy's
+    first shared word.  Null, empty and short texts give no rows, repeated rows
+    repeat theirs.  The templates travel with the task and are meant to be a
+    reviewed list.
     """
     known = {name: _template(t) for name, t in sorted(templates.items())}
     bands = {name: [(own * order).min() for order in _ORDERS] for name, own in known.items()}
@@ -103,20 +131,16 @@ def find_licenses(docs: DataFrame, templates: Mapping[str, str] = NOTICES, key:
                     doc, first, last = cut[size]
                     for name in names:
                         own = known[name]
-                        copies: list[tuple[int, str, int, float]] = []
+                        seen: dict[int, list[np.ndarray]] = {}
                         for w in np.flatnonzero(met[name]):
-                            shared = np.isin(hashes[first[w]:last[w]], own)
-                            part = len(np.unique(hashes[first[w]:last[w]][shared])) / len(own)
-                            if part < least:
-                                continue
-                            begin = int(place[first[w] + np.argmax(shared)] - place[bounds[doc[w]]])
-                            copy = (row + int(doc[w]), name, begin, part)
-                            if copies and copies[-1][0] == copy[0] and begin - copies[-1][2] < len(own):
-                                # The next window shows the same copy.
-                                copies[-1] = max(copies[-1], copy, key=lambda c: c[3])
-                            else:
-                                copies.append(copy)
-                        hits += copies
+                            shared = first[w] + np.flatnonzero(np.isin(hashes[first[w]:last[w]], own))
+                            if len(np.unique(hashes[shared])) >= least * len(own):
+                                seen.setdefault(int(doc[w]), []).append(shared)
+                        # Windows overlap, so a copy is looked for in all of a document's at once.
+                        for d, parts in seen.items():
+                            at = np.unique(np.concatenate(parts))
+                            hits += [(row + d, name, begin, held / len(own)) for begin, held in
+                                     _copies(place[at] - place[bounds[d]], hashes[at], len(own), least)]
                 if hits:
                     rows, names, begins, parts = zip(*hits, strict=True)
                     yield pa.RecordBatch.from_arrays(

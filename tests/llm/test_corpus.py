@@ -104,6 +104,19 @@ def test_licenses_are_found_wherever_they_stand(spark):
     assert not {d for d, _ in got} & {50, 51, 52}
 
 
+def test_every_copy_of_a_notice_is_found(spark):
+    notice = NOTICES["BSD-3-Clause"]
+    starts = {1: [20, 45], 2: [0, 21, 42], 3: [30], 4: [5, 60, 300]}
+    rows = []
+    for i, begins in starts.items():
+        words = prose(500 + i, 400).split()
+        for begin in begins:
+            words[begin:begin + len(notice.split())] = notice.split()
+        rows.append((i, " ".join(words)))
+    got = sorted((r["doc_id"], r["first_word"], r["containment"]) for r in find_licenses(spark.createDataFrame(rows, DOCS)).collect())
+    assert got == [(i, begin, 1.0) for i, begins in starts.items() for begin in begins]
+
+
 # Repeated bytes
 
 def without_repeats(rows, depth=50):
