@@ -117,13 +117,15 @@ def repetition_counts(docs: DataFrame, text: str = "text", min_run: int = 10) ->
 
 
 def judge_repetition(docs: DataFrame, text: str = "text", min_words: int = 50, min_run: int = 10,
-                     max_covered: float = 0.45, max_run: int = 50) -> DataFrame:
+                     max_covered: float = 0.3, max_run: int = 50) -> DataFrame:
     """Add the counts, ``base_failed`` and ``kept`` to every row.
 
     The base rule fails texts of fewer than ``min_words`` words and texts with
     more than half of their words in repeated three-word windows.  Of the rest,
     a text is kept if repeated runs of at least ``min_run`` words cover at most
     ``max_covered`` of its words and none is longer than ``max_run`` words.
+    Words in such runs are in repeated windows too, so ``max_covered`` only
+    matters if it is well below one half.
     Null and blank texts fail.
     """
     counts = repetition_counts(docs.drop("base_failed", "kept"), text, min_run)

@@ -216,6 +216,14 @@ def test_repetition_counts_and_verdicts(spark):
     assert tuple(got[3][c] for c in ("n_words", "word_chars", "n_symbols", "n_dup_lines")) == (7, 10, 6, 1)
 
 
+def test_texts_with_many_repeated_runs_are_rejected(spark):
+    run = prose(23, 20)
+    rows = [(n, " ".join(f"{run} {prose(600 + i, own)}" for i in range(2))) for n, own in ((1, 30), (2, 60))]
+    got = {r["doc_id"]: (r["n_covered_words"] / r["n_words"], r["base_failed"], r["kept"])
+           for r in judge_repetition(spark.createDataFrame(rows, DOCS)).collect()}
+    assert got == {1: (0.4, False, False), 2: (0.25, False, True)}
+
+
 # Tokens
 
 def test_word_by_word_ids_equal_the_library(odd_docs):
