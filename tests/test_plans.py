@@ -8,10 +8,13 @@ import re
 import pytest
 
 from cubeframe.plans import charts, cube, documents, ingest, requests, tables
+from cubeframe.plans.context import CubeTables
 from test_oracles import QUERIES
 
 PYTHON_NODES = re.compile(r"BatchEvalPython|ArrowEvalPython|PythonUDF|InPandas|MapInArrow")
 
+CUBE_FILTER = re.compile(r"PushedFilters: \[[^\]]*EqualTo\(table_id,")
+
 OTHER_JOBS = {
     "fetch_requests_answer": requests.answers,
     "jsonstat_cells": ingest.jsonstat_long,
@@ -36,7 +39,12 @@ def test_no_python_evaluation(spark, small, name):
     assert PYTHON_NODES.search(_plan(JOBS[name](spark, small))) is None
 
 
-@pytest.mark.parametrize("job", [cube.fetch_largest_gender_cube, tables.wide, charts.split,
-                                 tables.plain_table])
+@pytest.mark.parametrize("job", [cube.fetch_largest_gender_cube, tables.wide])
 def test_cube_filter_reaches_the_scan(spark, small, job):
-    assert re.search(r"PushedFilters: \[[^\]]*EqualTo\(table_id,", _plan(job(spark, small)))
+    assert CUBE_FILTER.search(_plan(job(spark, small)))
+
+
+@pytest.mark.parametrize("frame", [charts.age_gender_frame, tables.district_gender_frame])
+def test_cube_filter_reaches_the_scan_before_rows_are_stored(spark, small, frame):
+    """Jobs that number rows store them first, so the frame they number is checked."""
+    assert CUBE_FILTER.search(_plan(frame(CubeTables(spark, small))))
