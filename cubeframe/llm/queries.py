@@ -9,6 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cubeframe.llm import packing, pieces, token_blocks
+from cubeframe.llm.class_model import score_texts
+from cubeframe.llm.filter_audit import audit_orders, count_failures
 from cubeframe.llm.licenses import find_licenses
 from cubeframe.llm.neighbours import nearest
 from cubeframe.llm.passages import shared_passages
@@ -89,3 +91,30 @@ def shared_document_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     the byte spans that the document loses."""
     found = shared_passages(_table(spark, tables_dir, "documents"))
     return found.groupBy("doc_id", "kept_in").agg(F.array_sort(F.collect_set(F.struct("begin", "end"))).alias("spans"))
+
+
+def scored_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """log10 probability of every document by a class-based bigram model that
+    learns from six sevenths of the documents."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 7 == 2
+    scores = score_texts(_table(spark, tables_dir, "documents"), ~held_out)
+    return scores.select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), "n_tokens", "n_known", "train_tokens",
+                         "base_score", "score")
+
+
+def filter_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What five quality filters remove from each source in every order."""
+    docs = _table(spark, tables_dir, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text"), "source")
+    labels = _table(spark, tables_dir, "labels").groupBy("doc_id").agg(
+        F.max(F.col("quality") == 1).alias("good"), F.max(F.col("toxic") == 1).alias("toxic"))
+    words = F.filter(F.split("text", r"[\x20\x09-\x0D]+"), lambda word: word != "")
+    capitals = F.length("text") - F.length(F.regexp_replace("text", "[A-Z]+", ""))
+    judged = docs.select("doc_id", "text", "source", words.alias("words")).select(
+        "doc_id", "text", "source", (F.size("words") < 50).alias("few_words"),
+        (100 * F.size(F.array_distinct("words")) < 65 * F.size("words")).alias("repetitive"),
+        (100 * capitals > 5 * F.length("text")).alias("capitals"), F.col("text").rlike("[#$%&*|]").alias("symbols"))
+    counts = count_failures(
+        judged.join(labels, "doc_id", "left"),
+        {"A": F.col("few_words"), "B": F.col("repetitive"), "C": F.col("capitals"), "D": F.col("symbols")},
+        part=F.col("source"), good=F.col("good"), toxic=F.col("toxic"), copies="E")
+    return audit_orders(counts, "ABCDE")
