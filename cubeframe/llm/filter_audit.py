@@ -21,6 +21,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cubeframe.session import saved
+
 MEASURES = ("documents", "good", "toxic")
 #: Parts whose rows go into one output batch: 64 parts of 5 filters are 38,400 rows.
 PARTS_AT_ONCE = 64
@@ -53,6 +55,7 @@ def count_failures(docs: DataFrame, filters: Mapping[str, Column], part: Column,
     sums = [F.sum(m).alias(m) for m in MEASURES]
     if copies is None:
         return rows.groupBy("part", "mask").agg(*sums)
+    rows = saved(rows, "failures")
     last = 1 << len(filters)
     first = rows.groupBy("digest").agg(F.min(F.struct(
         F.col("doc").isNull().alias("no_key"), "doc", "part", "mask", "good", "toxic")).alias("first"))

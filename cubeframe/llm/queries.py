@@ -110,7 +110,8 @@ def filter_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
     words = F.filter(F.split("text", r"[\x20\x09-\x0D]+"), lambda word: word != "")
     capitals = F.length("text") - F.length(F.regexp_replace("text", "[A-Z]+", ""))
     judged = docs.select("doc_id", "text", "source", words.alias("words")).select(
-        "doc_id", "text", "source", (F.size("words") < 50).alias("few_words"),
+        # Copies are told by a digest, so that the join with the labels moves no texts.
+        "doc_id", F.sha2("text", 256).alias("text"), "source", (F.size("words") < 50).alias("few_words"),
         (100 * F.size(F.array_distinct("words")) < 65 * F.size("words")).alias("repetitive"),
         (100 * capitals > 5 * F.length("text")).alias("capitals"), F.col("text").rlike("[#$%&*|]").alias("symbols"))
     counts = count_failures(
