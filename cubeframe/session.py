@@ -6,9 +6,14 @@ from __future__ import annotations
 import hashlib
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+#: Folders written in each open block of ``intermediate_tables``, the innermost last.
+_WRITTEN: ContextVar[tuple[list[str], ...]] = ContextVar("written", default=())
 _CLEAN_UP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -59,7 +64,25 @@ def shared_folder(spark: SparkSession, name: str, source: str | None = None) ->
     return "/".join([*parts, uuid.uuid4().hex])
 
 
-def saved(df: DataFrame, name: str) -> DataFrame:
+@contextmanager
+def intermediate_tables(spark: SparkSession) -> Iterator[None]:
+    """Remove the tables that ``saved`` writes in this block when it ends.
+
+    Tables saved as ``lasting`` stay, so a result must read nothing else.  In
+    nested blocks they end with the outer one.
+    """
+    folders: list[str] = []
+    token = _WRITTEN.set((*_WRITTEN.get(), folders))
+    try:
+        yield
+    finally:
+        _WRITTEN.reset(token)
+        for folder in folders:
+            path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+            path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).delete(path, True)
+
+
+def saved(df: DataFrame, name: str, lasting: bool = False) -> DataFrame:
     """Write a frame to a new shared folder and read it back.
 
     This cuts the lineage: later jobs read files that survive a lost executor
@@ -68,6 +91,9 @@ def saved(df: DataFrame, name: str) -> DataFrame:
     """
     spark = df.sparkSession
     folder = shared_folder(spark, name)
+    blocks = _WRITTEN.get()[:-1] if lasting else _WRITTEN.get()
+    if blocks:
+        blocks[-1].append(folder)
     before = spark.conf.get(_CLEAN_UP)
     spark.conf.set(_CLEAN_UP, "true")
     try:
