@@ -30,7 +30,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cubeframe.llm.words import byte_blocks, find_words
-from cubeframe.session import saved
+from cubeframe.session import intermediate_tables, saved
 
 CLASSES = 32  # class 0 holds the end of a text alone
 UNKNOWN = CLASSES  # stands for "no class"
@@ -323,11 +323,15 @@ def cluster_words(blocks: DataFrame, buckets: int, seeds: int, rounds: int, freq
         for row in _rows(batches):
             yield from _messages(row, _joined_list(row["classes"], np.uint8).astype(np.int64), buckets)
 
-    messages = saved(blocks.drop("keys").mapInArrow(first, MESSAGE), "class-contexts")
+    def classes_from(messages: DataFrame) -> DataFrame:
+        with intermediate_tables(blocks.sparkSession):
+            messages = saved(messages, "class-contexts")
+            return saved(choose_classes(messages, _total(messages.filter("bucket < 0"))), "word-classes", lasting=True)
+
+    answers = classes_from(blocks.drop("keys").mapInArrow(first, MESSAGE))
     for _ in range(rounds):
-        answers = saved(choose_classes(messages, _total(messages.filter("bucket < 0"))), "word-classes")
-        messages = saved(_answered(blocks.drop("keys"), answers).mapInArrow(again, MESSAGE), "class-contexts")
-    return saved(choose_classes(messages, _total(messages.filter("bucket < 0"))), "word-classes")
+        answers = classes_from(_answered(blocks.drop("keys"), answers).mapInArrow(again, MESSAGE))
+    return answers
 
 
 def _joined_list(value: pa.Scalar, kind) -> np.ndarray:
@@ -380,34 +384,35 @@ def score_texts(docs: DataFrame, train: Column, key: str = "doc_id", text: str =
     rows.
     """
     kind = docs.schema[key].dataType.simpleString()
-    blocks = saved(text_blocks(docs, train, key, text), "text-blocks")
-    entries = blocks.agg(F.coalesce(F.sum("n_words"), F.lit(0))).first()[0]
-    buckets = 1 + entries // BUCKET_WORDS
-    totals, frequent = count_words(blocks, buckets, seeds)
-    tokens, distinct, once, twice = (totals[c] for c in ("tokens", "distinct", "once", "twice"))
-    answers = cluster_words(blocks, buckets, seeds, rounds, frequent)
-    discount = once / (once + 2 * twice) if once and twice else 0.5
-    rest = np.log10(tokens + distinct + 1)
-
-    def code(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for row in _rows(batches):
-            classes, counts = _joined_list(row["classes"], np.uint8), _joined_list(row["totals"], np.int64)
-            ids, sizes = _array(row["ids"], np.uint32), _array(row["sizes"], np.int64)
-            first = np.cumsum(sizes) - sizes
-            share = np.log10(np.where(counts > 0, counts - discount, 1))
-            ends = np.append(first, len(ids)).astype(np.int32)
-            yield pa.RecordBatch.from_arrays([
-                row["keys"].values, row["train"].values, pa.array(sizes), pa.array(np.add.reduceat(counts[ids] > 0, first, dtype=np.int64)),
-                pa.array(np.add.reduceat((np.log10(counts + 1) - rest)[ids], first)),
-                pa.array(np.add.reduceat(share[ids], first)),
-                pa.Array.from_buffers(pa.binary(), len(sizes), [None, pa.py_buffer(ends), pa.py_buffer(classes[ids])])],
-                ["key", "train", "n_tokens", "n_known", "base_score", "share", "classes"])
-
-    coded = saved(_answered(blocks, answers).mapInArrow(
-        code, f"key {kind}, train boolean, n_tokens long, n_known long, base_score double, share double, classes binary"),
-        "class-sequences")
-    sizes = _total(answers, "members", (UNKNOWN + 1,))[:CLASSES]
-    table = transition_scores(_total(coded.filter("train").mapInArrow(_transitions, "matrix array<long>")), sizes, discount)
+    with intermediate_tables(docs.sparkSession):
+        blocks = saved(text_blocks(docs, train, key, text), "text-blocks")
+        entries = blocks.agg(F.coalesce(F.sum("n_words"), F.lit(0))).first()[0]
+        buckets = 1 + entries // BUCKET_WORDS
+        totals, frequent = count_words(blocks, buckets, seeds)
+        tokens, distinct, once, twice = (totals[c] for c in ("tokens", "distinct", "once", "twice"))
+        answers = cluster_words(blocks, buckets, seeds, rounds, frequent)
+        discount = once / (once + 2 * twice) if once and twice else 0.5
+        rest = np.log10(tokens + distinct + 1)
+
+        def code(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for row in _rows(batches):
+                classes, counts = _joined_list(row["classes"], np.uint8), _joined_list(row["totals"], np.int64)
+                ids, sizes = _array(row["ids"], np.uint32), _array(row["sizes"], np.int64)
+                first = np.cumsum(sizes) - sizes
+                share = np.log10(np.where(counts > 0, counts - discount, 1))
+                ends = np.append(first, len(ids)).astype(np.int32)
+                yield pa.RecordBatch.from_arrays([
+                    row["keys"].values, row["train"].values, pa.array(sizes), pa.array(np.add.reduceat(counts[ids] > 0, first, dtype=np.int64)),
+                    pa.array(np.add.reduceat((np.log10(counts + 1) - rest)[ids], first)),
+                    pa.array(np.add.reduceat(share[ids], first)),
+                    pa.Array.from_buffers(pa.binary(), len(sizes), [None, pa.py_buffer(ends), pa.py_buffer(classes[ids])])],
+                    ["key", "train", "n_tokens", "n_known", "base_score", "share", "classes"])
+
+        coded = saved(_answered(blocks, answers).mapInArrow(
+            code, f"key {kind}, train boolean, n_tokens long, n_known long, base_score double, share double, classes binary"),
+            "class-sequences", lasting=True)
+        sizes = _total(answers, "members", (UNKNOWN + 1,))[:CLASSES]
+        table = transition_scores(_total(coded.filter("train").mapInArrow(_transitions, "matrix array<long>")), sizes, discount)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -1,7 +1,7 @@
 """Pack documents into as few fixed-size token sequences as best-fit can.
 
-Texts become pieces of at most ``capacity`` ids.  Pieces are range-sorted by
-length, longest first, and placed in supersteps, one for each length: the
+Texts become pieces of at most ``capacity`` ids.  Pieces are ranked by length,
+longest first, and placed in supersteps, one for each length: the
 sweep goes from the pieces' length up through the open gaps, so each piece
 meets the smallest gap that holds it.  Pieces of one length that want the same
 gap are told apart by rank: the r-th piece takes the r-th place.  Then the
@@ -20,13 +20,12 @@ from collections.abc import Iterator, Mapping
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from cubeframe.llm.tokens import encoder
 from cubeframe.llm.words import byte_blocks
-from cubeframe.operators.rows import number_rows
 from cubeframe.session import saved
 
 
@@ -110,24 +109,51 @@ def pack(pieces: DataFrame, capacity: int = 2048, length: str = "length") -> Dat
     to at most ``capacity``.  Lengths must be from 1 to ``capacity``; other
     rows, null lengths included, raise an error.  Equal rows are separate
     pieces.  Existing columns with the two new names are replaced.
+
+    Pieces stay where they were written.  A piece's rank is its number among
+    pieces of its length in its partition, after those of the partitions before
+    and all longer ones, so ranking moves counts alone.
     """
-    pieces = saved(pieces.drop("sequence_id", "offset"), "pieces")
+    pieces = pieces.drop("sequence_id", "offset")
+    names = [*pieces.columns, "sequence_id", "offset"]
+
+    def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        met = np.zeros(capacity + 2, np.int64)
+        for batch in batches:
+            size = batch.column(1).fill_null(0).to_numpy()
+            size = np.where((size > 0) & (size <= capacity), size, capacity + 1)
+            order = np.argsort(size, kind="stable")
+            count = np.bincount(size, minlength=len(met))
+            place = np.empty(len(size), np.int64)
+            place[order] = np.arange(len(size)) - np.repeat(np.cumsum(count) - count, count)
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0), pa.array(size), pa.array(place + met[size])], ["piece", "size", "place"])
+            met += count
+
+    columns = StructField("piece", pieces.schema)
+    stored = saved(
+        pieces.select(F.struct("*").alias("piece"), F.col(length).cast("long").alias("size"))
+        .mapInArrow(number, StructType([columns, StructField("size", LongType()), StructField("place", LongType())]))
+        .withColumn("partition", F.spark_partition_id()), "pieces")
+    sizes = saved(stored.groupBy("partition", "size").agg(F.count(F.lit(1)).alias("n")), "piece-sizes")
     # At most one row for each length up to the capacity, whatever the input.
-    known = pieces.groupBy(F.least(F.col(length).cast("long"), F.lit(capacity + 1)).alias("length")).count().collect()
-    counts = {row["length"]: row["count"] for row in known}
-    if any(n is None or not 1 <= n <= capacity for n in counts):
+    counts = {row["size"]: row["n"] for row in sizes.groupBy("size").agg(F.sum("n").alias("n")).collect()}
+    if capacity + 1 in counts:
         raise ValueError(f"piece lengths must be from 1 to {capacity}")
-    runs, names = best_fit(counts, capacity), pieces.columns
+    runs = best_fit(counts, capacity)
+    longer = np.zeros(capacity + 2, np.int64)
+    for size in range(capacity, 0, -1):
+        longer[size - 1] = longer[size] + counts.get(size, 0)
+    earlier = Window.partitionBy("size").orderBy("partition").rowsBetween(Window.unboundedPreceding, -1)
+    starts = sizes.select("partition", "size", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("before"))
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rank = batch.column("_rank").to_numpy() - 1
+            rank = sum(batch.column(c).to_numpy() for c in ("place", "before")) + longer[batch.column("size").to_numpy()]
             first, size, share, sequence, offset = runs[np.searchsorted(runs[:, 0], rank, "right") - 1].T
-            own = [batch.column(name) for name in names]
             yield pa.RecordBatch.from_arrays(
-                [*own, pa.array(sequence + (rank - first) // share), pa.array(offset + (rank - first) % share * size)],
-                [*names, "sequence_id", "offset"])
+                [*batch.column("piece").flatten(), pa.array(sequence + (rank - first) // share),
+                 pa.array(offset + (rank - first) % share * size)], names)
 
-    ranked = number_rows(pieces, [F.col(length).desc()], "_rank")
     schema = StructType([*pieces.schema, StructField("sequence_id", LongType()), StructField("offset", LongType())])
-    return ranked.mapInArrow(place, schema)
+    return stored.join(starts, ["partition", "size"]).mapInArrow(place, schema)

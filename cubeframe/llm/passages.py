@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 
 from cubeframe.llm.components import components
 from cubeframe.llm.words import Words, byte_blocks, find_words, hash_runs, lowest, mix, shingles
-from cubeframe.session import saved
+from cubeframe.session import intermediate_tables, saved
 
 SHINGLE = 5
 #: At a similarity of 0.8, 8 bands of 3 values collide with a probability of
@@ -249,22 +249,24 @@ def remove_passages(docs: DataFrame, key: str = "doc_id", text: str = "text", si
     Texts without shared passages stay as they are, null texts too.  All rows
     and columns stay; a text can become blank.
     """
-    spans = (shared_passages(docs, key, text, similarity).groupBy(F.col(key).alias("_doc"))
-             .agg(F.collect_set(F.struct("begin", "end")).alias("_spans")))
+    with intermediate_tables(docs.sparkSession):
+        found = shared_passages(docs.select(F.col(key).alias("id"), F.col(text).alias("text")), "id", "text", similarity)
+        spans = saved(found.groupBy("id").agg(F.collect_set(F.struct("begin", "end")).alias("spans")), "passage-spans", lasting=True)
     names = docs.columns
     at = names.index(text)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = batch.column(at).to_pylist()
-            for row, spans in enumerate(batch.column(len(names))):
+            columns = batch.column(0).flatten()
+            texts = columns[at].to_pylist()
+            for row, spans in enumerate(batch.column(1)):
                 if spans.is_valid and texts[row] is not None:
                     data = np.frombuffer(texts[row].encode(), np.uint8)
                     begin, end = (np.asarray(x) for x in spans.values.flatten())
                     change = np.bincount(begin, minlength=len(data) + 1) - np.bincount(end, minlength=len(data) + 1)
                     texts[row] = data[np.cumsum(change)[:len(data)] == 0].tobytes().decode()
-            columns = list(batch.columns[:len(names)])
             columns[at] = pa.array(texts, columns[at].type)
             yield pa.RecordBatch.from_arrays(columns, names)
 
-    return docs.join(spans, F.col(key).cast("long") == F.col("_doc"), "left").drop("_doc").mapInArrow(cut, docs.schema)
+    rows = docs.select(F.struct("*").alias("doc"), F.col(key).cast("long").alias("id"))
+    return rows.join(spans, "id", "left").select("doc", "spans").mapInArrow(cut, docs.schema)

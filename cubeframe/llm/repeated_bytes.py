@@ -158,7 +158,8 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", dep
     empty.  Rows with a null key lose nothing.
     """
     kind = docs.schema[key].dataType.simpleString()
-    spans = (repeated_spans(docs, key, text, depth).groupBy(F.col(key).alias("_doc"))
+    docs = docs.select(F.col(key).alias("key"), F.col(text).cast("string").alias("text"))
+    spans = (repeated_spans(docs, "key", "text", depth).groupBy(F.col("key").alias("doc"))
              .agg(F.collect_list(F.struct("begin", "end")).alias("spans")))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -179,6 +180,5 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", dep
                 [batch.column(0), pa.array(size, pa.int64()), pa.array(removed, pa.int64()), pa.array(runs, pa.int64()),
                  pa.array(kept, pa.binary())], [key, "n_bytes", "n_removed", "n_spans", "kept"])
 
-    return (docs.join(spans, F.col(key).cast("long") == F.col("_doc"), "left")
-            .select(F.col(key), F.col(text).cast("string"), "spans")
+    return (docs.join(spans, F.col("key").cast("long") == F.col("doc"), "left").select("key", "text", "spans")
             .mapInArrow(cut, f"`{key}` {kind}, n_bytes long, n_removed long, n_spans long, kept binary"))

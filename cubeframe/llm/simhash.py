@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cubeframe.llm.components import components
-from cubeframe.session import saved
+from cubeframe.session import intermediate_tables, saved
 
 BYTES = 8
 _BITS = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1).astype(np.int64)
@@ -125,8 +125,13 @@ def one_per_group(docs: DataFrame, key: str = "doc_id", text: str = "text",
     that share the smallest key one stays.
     """
     # Written first, so that every use sees the same row numbers.
-    rows = saved(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered-documents")
-    kept = (near_duplicates(rows, "_row", text, size, distance)
-            .join(rows.select("_row", F.col(key).alias("_key")), "_row").groupBy("component_id")
-            .agg(F.min(F.struct(F.col("_key").isNull().alias("no_key"), "_key", "_row")).alias("first")))
-    return rows.join(kept.select("first._row"), "_row", "left_semi").select(docs.columns)
+    rows = saved(docs.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("doc")), "numbered-documents")
+    # The row numbers to keep are written too, so that Spark knows how few they
+    # are and can pick the documents without shuffling their texts.
+    with intermediate_tables(docs.sparkSession):
+        texts = rows.select("row", F.col("doc").getField(text).alias("text"))
+        keys = rows.select("row", F.col("doc").getField(key).alias("key"))
+        first = (near_duplicates(texts, "row", "text", size, distance).join(keys, "row").groupBy("component_id")
+                 .agg(F.min(F.struct(F.col("key").isNull().alias("no_key"), "key", "row")).alias("first")))
+        kept = saved(first.select("first.row"), "kept-documents", lasting=True)
+    return rows.join(kept, "row", "left_semi").select("doc.*")

@@ -78,9 +78,9 @@ def judge_urls(pages: DataFrame, rules: DataFrame, url: str = "url", default: st
             .groupBy("_h", "_p")
             .agg(F.max(F.struct(F.length("rule").alias("n"), F.length(F.substring_index("rule", "/", 1)).alias("m"),
                                 "rule", "verdict")).alias("best")))
-    named = pages.withColumn("_url", F.col(url).cast("string"))
-    named = named.withColumns({"host": host, "path": path}).drop("_url")
-    kept = [F.col(c) for c in named.columns if c not in ("rule", "verdict")]
+    kept = [F.col(f"`{c}`") for c in pages.columns if c not in ("host", "path", "rule", "verdict")]
+    named = (pages.select(F.struct(*kept).alias("page"), F.col(url).cast("string").alias("_url"))
+             .select("page", host.alias("host"), path.alias("path")))
     return (named.join(best, (F.col("host") == F.col("_h")) & (F.col("path") == F.col("_p")), "left")
-            .select(*kept, F.col("best.rule").alias("rule"),
+            .select("page.*", "host", "path", F.col("best.rule").alias("rule"),
                     F.coalesce("best.verdict", F.lit(default)).alias("verdict")))

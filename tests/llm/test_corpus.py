@@ -375,3 +375,25 @@ def test_links_connect_what_all_similar_pairs_connect():
                  if len({*sets[a]} & {*sets[b]}) >= 0.8 * len({*sets[a]} | {*sets[b]})]
         a, b = link_similar(np.concatenate(sets), np.array([len(s) for s in sets]), 0.8)
         assert len(a) < len(sets) and groups(zip(a, b, strict=True)) == groups(pairs)
+
+
+# Extra columns
+
+def test_extra_columns_keep_their_values_whatever_their_names(spark):
+    """Columns named like those that the operators use inside come out as they went in."""
+    extra = {name: f"own {name}" for name in (
+        "_row row doc _doc spans _spans best _h _p _url _text text_ _rank _pid _off piece size place partition before "
+        "key number id page").split()}
+    text = " ".join(f"word{i}" for i in range(60))
+    rows = [(i, f"{text} {text}" if i == 3 else text, "http://a.net/x/", 5) for i in range(4)]
+    df = spark.createDataFrame(rows, "doc_id long, text string, url string, length int").withColumns(
+        {name: F.lit(value) for name, value in extra.items()}).withColumn("a.b", F.lit("dot"))
+    results = {
+        "near duplicates": (one_per_group(df), 1), "passages": (remove_passages(df), 4), "repetition": (judge_repetition(df), 4),
+        "packing": (packing.pack(df), 4), "url rules": (judge_urls(df, rule_table(spark, [("net/", "block")])), 4)}
+    for name, (result, count) in results.items():
+        got = result.collect()
+        assert len(got) == count, name
+        for row in got:
+            assert {c: row[c] for c in extra} == extra and row["a.b"] == "dot", name
+    assert remove_repeats(df).count() == 4
