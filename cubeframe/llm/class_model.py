@@ -88,9 +88,10 @@ def text_blocks(docs: DataFrame, train: Column, key: str, text: str) -> DataFram
 
 def _pairs(row: dict) -> tuple[np.ndarray, np.ndarray]:
     """Neighbouring words of the block's training texts; an end precedes each text."""
-    ids = _array(row["ids"], np.uint32).astype(np.int64)
+    # Half the memory, unless a block has so many words that their slots need more.
+    ids = _array(row["ids"], np.uint32).astype(np.int32 if row["n_words"].as_py() < 1 << 24 else np.int64)
     used = np.repeat(np.array(row["train"].as_py(), bool), _array(row["sizes"], np.int64))
-    before = np.append(np.searchsorted(_array(row["words"], np.uint64), END), ids[:-1])
+    before = np.append(np.searchsorted(_array(row["words"], np.uint64), END).astype(ids.dtype), ids[:-1])
     return before[used], ids[used]
 
 
@@ -183,12 +184,12 @@ def seed_neighbours(blocks: DataFrame, seeds: np.ndarray) -> np.ndarray:
             number = _seed_numbers(_array(row["words"], np.uint64), seeds)
             before, here = (number[side] for side in _pairs(row))
             both = (before >= 0) & (here >= 0)
-            total += np.bincount(before[both] * len(seeds) + here[both], minlength=len(total))
+            total += np.bincount(before[both].astype(np.int64) * len(seeds) + here[both], minlength=len(total))
         pair = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(pair), pa.array(total[pair])], ["pair", "n"])
 
     # At most one row for each pair of seed words.
-    found = (blocks.select("train", "sizes", "ids", "words").mapInArrow(count, "pair long, n long")
+    found = (blocks.select("train", "sizes", "ids", "words", "n_words").mapInArrow(count, "pair long, n long")
              .groupBy("pair").agg(F.sum("n").alias("n")).toPandas())
     table = np.zeros(len(seeds) ** 2, np.int64)
     table[found["pair"].to_numpy(np.int64)] = found["n"].to_numpy(np.int64)
@@ -317,11 +318,11 @@ def cluster_words(blocks: DataFrame, buckets: int, seeds: int, rounds: int, freq
             number = _seed_numbers(_array(row["words"], np.uint64), hashes) if len(hashes) else None
             classes = np.full(row["n_words"].as_py(), UNKNOWN) if number is None else np.where(
                 number < 0, UNKNOWN, found[number])
-            yield from _messages(row, classes, buckets)
+            yield from _messages(row, classes.astype(np.int32), buckets)
 
     def again(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in _rows(batches):
-            yield from _messages(row, _joined_list(row["classes"], np.uint8).astype(np.int64), buckets)
+            yield from _messages(row, _joined_list(row["classes"], np.uint8).astype(np.int32), buckets)
 
     def classes_from(messages: DataFrame) -> DataFrame:
         with intermediate_tables(blocks.sparkSession):

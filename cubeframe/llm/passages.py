@@ -41,6 +41,8 @@ _ORDERS = mix(np.arange(1, BANDS * ROWS + 1, dtype=np.uint64)) | np.uint64(1)
 #: A window starts at every line and at the least shingle of every ``STARTS``, so any passage of
 #: ``WINDOW + STARTS - 1`` = 36 words or more has a whole one.
 WINDOW, STARTS = 25, 12
+#: Documents whose texts are unpacked at a time when passages are cut out.
+ROWS_AT_ONCE = 500
 _COLUMNS = ["key", "name", "doc", "earlier", "begin", "end"]
 _SCHEMA = "key long, name long, doc long, earlier long, begin int, end int"
 
@@ -256,7 +258,7 @@ def remove_passages(docs: DataFrame, key: str = "doc_id", text: str = "text", si
     at = names.index(text)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (rows.slice(at, ROWS_AT_ONCE) for rows in batches for at in range(0, len(rows), ROWS_AT_ONCE)):
             columns = batch.column(0).flatten()
             texts = columns[at].to_pylist()
             for row, spans in enumerate(batch.column(1)):
