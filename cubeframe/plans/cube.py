@@ -12,10 +12,10 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cubeframe.functions.codes import glob_to_like
 from cubeframe.operators import cube as ops
 from cubeframe.operators.labels import choose_language, label_columns
-from cubeframe.operators.selection import Agg, All, Items, Pattern, Top, as_selection
+from cubeframe.operators.query import Dimension, query_cube
+from cubeframe.operators.selection import Top
 from cubeframe.plans.context import CubeTables
 from cubeframe.sources import metadata as md
 from cubeframe.sources.cells import CURRENT_CELLS_CTE, DIMS, TABLE_TOTALS_CTE, eliminated_where
@@ -125,72 +125,28 @@ def dimension_table(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def fetch(tables: CubeTables, table_id: str, selections: Mapping[str, object],
           lang: str | None = None, col_code: bool | Sequence[str] = False,
-          val_code: bool | Sequence[str] = False, eliminate_rest: bool = True) -> DataFrame:
-    """Query one cube: select members, eliminate the rest, label and name columns.
-
-    ``selections`` maps dimension codes to selections (see
-    ``cubeframe.operators.selection``).  Unselected dimensions are eliminated
-    (``eliminate_rest``) or kept in full when they are eliminable.  Labels
-    come from the cube's latest valid metadata in ``lang`` (argument, then
-    the table ID's third letter, then English) and are joined after the
-    aggregate.  Only the cube's few dimension rows reach the driver, because
-    they decide the result's column names.
+          val_code: bool | Sequence[str] = False, eliminate: str = "all") -> DataFrame:
+    """Query one cube of the fact table; see ``query_cube`` for the options.
+
+    Dimensions and labels come from the cube's latest valid metadata in
+    ``lang`` (argument, then the table ID's third letter, then English).  Only
+    its few dimension rows reach the driver, because they decide the result's
+    columns.
     """
     lang = lang or _language_for(table_id)
-    dims_rows = (tables.dimensions.filter((F.col("table_id") == table_id) & (F.col("lang") == lang))
-                 .select("dim", "dim_text", "position", "eliminable").orderBy("position")
-                 .collect())
-    known = {r.dim for r in dims_rows} or set((*DIMS, "time"))
-    for dim in selections:
-        if dim not in known or dim not in (*DIMS, "time"):
-            raise ValueError(f"unknown dimension {dim!r} for table {table_id}")
-    current, profile = tables.table_cells(table_id)
-    keep = list(selections)
-    if not eliminate_rest:
-        keep += [r.dim for r in dims_rows if r.eliminable and r.dim not in keep and r.dim in DIMS]
+    rows = (tables.dimensions.filter((F.col("table_id") == table_id) & (F.col("lang") == lang))
+            .select("dim", "dim_text", "position", "eliminable", "is_time").orderBy("position").collect())
+    dimensions = [Dimension(r.dim, r.dim_text, r.eliminable, r.is_time or r.dim == "time") for r in rows
+                  if r.dim in (*DIMS, "time")] or [Dimension(d, is_time=d == "time") for d in (*DIMS, "time")]
+    current, _ = tables.table_cells(table_id)
+    unlisted = [d for d in DIMS if d not in {dimension.code for dimension in dimensions}]
+    if unlisted:
+        # The metadata leaves out dimensions that the facts may still have.
+        totals = current.agg(*[F.max(F.col(d) == ops.TOTAL) for d in unlisted]).first()
+        for dim, total in zip(unlisted, totals, strict=True):
+            current = current.filter(F.col(dim) == ops.TOTAL) if total else current
     members = tables.members.filter((F.col("table_id") == table_id) & (F.col("lang") == lang))
-    cells = current
-    regroup = {}
-    for dim, raw in selections.items():
-        sel = as_selection(raw)
-        if isinstance(sel, Items):
-            cells = cells.filter(ops.select_items(dim, sel.codes))
-        elif isinstance(sel, Pattern):
-            cells = cells.filter(F.col(dim).like(glob_to_like(sel.pattern)))
-        elif isinstance(sel, All):
-            cells = cells.filter(F.col(dim).isNotNull())
-        elif isinstance(sel, Top):
-            order = F.col("ordinal").desc() if dim == "time" else F.col("ordinal").asc()
-            picked = (members.filter(F.col("dim") == dim).orderBy(order).limit(sel.n)
-                      .select(F.col("code").alias(dim)))
-            cells = cells.join(picked, dim, "left_semi")
-        elif isinstance(sel, Agg):
-            regroup[dim] = sel
-    for dim, sel in regroup.items():
-        mapping = (tables.table("member_groupings")
-                   .filter((F.col("grouping") == sel.grouping) & (F.col("dim") == dim)
-                           & F.col("group_code").isin(list(sel.values)))
-                   .select(F.col("code").alias(dim), "group_code").dropDuplicates([dim]))
-        cells = cells.join(mapping, dim).withColumn(dim, F.col("group_code")).drop("group_code")
-    # Regrouped cells share coordinates and all count, so versions are picked before.
-    counted = ops.without_double_counts(cells, profile, [d for d in DIMS if d not in keep])
-    result = ops.add_up(counted, [d for d in keep if d != "time"]).drop("table_id")
-    shown = [d for d in [*keep, "time"] if d not in regroup]
-    codes_kept = set(val_code) if isinstance(val_code, (list, tuple, set)) else (
-        set(shown) if val_code else set())
-    to_label = [d for d in shown if d not in codes_kept]
-    if to_label:
-        labelled = label_columns(result.withColumn("table_id", F.lit(table_id)), members,
-                                 to_label, lang).drop("table_id")
-    else:
-        labelled = result
-    texts = {r.dim: r.dim_text for r in dims_rows}
-    by_code = set(col_code) if isinstance(col_code, (list, tuple, set)) else (
-        set(texts) if col_code else set())
-    ordered = [d for d in [r.dim for r in dims_rows] if d in keep or d == "time"]
-    ordered += [d for d in [*keep, "time"] if d not in ordered]
-    return labelled.select(*[F.col(d).alias(d if d in by_code else (texts.get(d) or d))
-                             for d in ordered], "value")
+    return query_cube(current, dimensions, members, selections, tables.table("member_groupings"), eliminate, col_code, val_code)
 
 
 def _language_for(table_id: str) -> str:

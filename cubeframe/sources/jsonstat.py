@@ -18,6 +18,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cubeframe.sources.positions import cell_rows
+
 DATASET_TYPE = (
     "struct<id array<string>, size array<long>, value variant, "
     "dimension map<string, struct<label string, category struct<index variant, "
@@ -104,38 +106,33 @@ def jsonstat_members(replies: DataFrame) -> DataFrame:
         (F.col("_i") + 1).cast("long").alias("ordinal"), F.col("d.size").alias("size"))
 
 
-def jsonstat_cells(replies: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Long cells ``reply_id, table_id, pos, dim, code, label, value`` and the
-    quarantined replies that do not parse.
+def decode_replies(replies: DataFrame) -> DataFrame:
+    """Replies with ``dims`` and ``entries`` (see ``positions``), and ``ok``.
 
     Dense values give every position, including nulls; sparse values only the
-    listed positions.  Value rows meet the dimensions' sizes and strides and
-    then the member table through equi-joins on the reply (and on
-    ``(reply_id, dim, ordinal)``), so no row holds its reply's member lists.
+    listed positions.  Unparsable replies have neither; the other columns stay.
     """
-    parsed = parse_replies(spread(replies))
-    bad = parsed.filter(~F.col("ok")).select("reply_id", "table_id", "fetched_at", "payload")
-    good = parsed.filter("ok")
     value = F.col("_ds.value")
     kind = F.schema_of_variant(value)
     dense = F.try_variant_get(value, "$", "array<double>")
     sparse = F.try_variant_get(value, "$", "map<string,double>")
-    as_entries = (F.when(kind.startswith("ARRAY"),
-                         F.transform(dense, lambda v, i: F.struct(i.cast("long").alias("pos"), v.alias("v"))))
-                  .when(kind.startswith("OBJECT"),
-                        F.transform(F.map_entries(sparse), lambda e: F.struct(
-                            e["key"].cast("long").alias("pos"), e["value"].alias("v")))))
-    values = (good.select("reply_id", "table_id", F.explode(as_entries).alias("_c"))
-              .select("reply_id", "table_id", F.col("_c.pos").alias("pos"), F.col("_c.v").alias("value")))
-    # One row per reply and dimension with its size and stride; an equi-join
-    # on the reply (skewed replies are split by adaptive execution) is much
-    # cheaper than carrying the dimension array through a second explode.
-    shape = good.select("reply_id", F.explode(_dimensions(F.col("_ds"))).alias("d")).select(
-        "reply_id", "d.dim", "d.size", "d.stride")
-    ordinal = (F.expr("pos div stride") % F.col("size")) + 1
-    keyed = values.join(shape, "reply_id").select(
-        "reply_id", "table_id", "pos", "dim", ordinal.alias("ordinal"), "value")
-    members = jsonstat_members(replies).select(
-        "reply_id", "dim", "ordinal", "code", "label")
-    out = keyed.join(members, ["reply_id", "dim", "ordinal"], "left")
-    return out.select("reply_id", "table_id", "pos", "dim", "code", "label", "value"), bad
+    entries = (F.when(kind.startswith("ARRAY"),
+                      F.transform(dense, lambda v, i: F.struct(i.cast("long").alias("pos"), v.alias("value"))))
+               .when(kind.startswith("OBJECT"),
+                     F.transform(F.map_entries(sparse), lambda e: F.struct(
+                         e["key"].cast("long").alias("pos"), e["value"].alias("value")))))
+    dims = F.transform(_dimensions(F.col("_ds")), lambda d: F.struct(
+        d["dim"].alias("dim"), d["size"].alias("size"), d["stride"].alias("stride"), d["codes"].alias("codes"),
+        F.transform(d["codes"], lambda code: d["labels"][code]).alias("labels")))
+    parsed = parse_replies(spread(replies))
+    return parsed.select(*replies.columns, "ok", F.when(F.col("ok"), dims).alias("dims"),
+                         F.when(F.col("ok"), entries).alias("entries"))
+
+
+def jsonstat_cells(decoded: DataFrame) -> DataFrame:
+    """Long cells ``reply_id, table_id, pos, dim, code, label, value`` of decoded replies."""
+    members = F.explode(F.arrays_zip("dims", "codes", "labels")).alias("m")
+    return (cell_rows(decoded.filter("ok"), "reply_id", "table_id")
+            .select("reply_id", "table_id", "pos", members, "value")
+            .select("reply_id", "table_id", "pos", F.col("m.dims").alias("dim"), F.col("m.codes").alias("code"),
+                    F.col("m.labels").alias("label"), "value"))

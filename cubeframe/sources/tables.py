@@ -25,6 +25,8 @@ SCHEMAS: dict[str, T.StructType] = {
     "cube_meta": _schema(("table_id", S), ("lang", S), ("fetched_at", TS), ("payload", S)),
     "jsonstat_replies": _schema(("reply_id", L), ("table_id", S), ("fetched_at", TS), ("payload", S)),
     "px_files": _schema(("file_id", L), ("table_id", S), ("payload", S)),
+    "cube_replies": _schema(("reply_id", L), ("table_id", S), ("fetched_at", TS), ("payload", S)),
+    "cube_px": _schema(("file_id", L), ("table_id", S), ("released_at", TS), ("payload", S)),
     "catalog_entries": _schema(
         ("table_ref", S), ("lang", S), ("title", S), ("path", S), ("type", S), ("published", TS)),
     "fetch_requests": _schema(

@@ -3,6 +3,7 @@ time, used to check the Spark ingest jobs."""
 
 from __future__ import annotations
 
+import itertools
 import json
 import math
 import re
@@ -110,3 +111,35 @@ def px_headers(file_id: int, table_id: str, payload: str) -> list[tuple]:
                     found[keyword] = px_value(record[i + 1:])
                 break
     return [(file_id, table_id, k, v) for k, v in found.items()]
+
+
+def px_document(payload: str):
+    """``(stub, heading, members, items)`` of a PX file: members are (code,
+    label) lists by dimension, items the data block's texts."""
+    raw = {}
+    for record in px_records(payload):
+        found = re.match(r'(?s)\s*((?:[^="]|"[^"]*")*)=(.*)$', record)
+        if found:
+            raw[found[1].strip()] = found[2]
+
+    def items(keyword):
+        return re.findall('"([^"]*)"', re.sub("[\r\n]", "", raw[keyword])) if keyword in raw else None
+
+    stub, heading = ([d for d in items(k) or [] if d] for k in ("STUB", "HEADING"))
+    members = {}
+    for dim in stub + heading:
+        labels = items(f'VALUES("{dim}")')
+        codes = items(f'CODES("{dim}")') or labels or []
+        members[dim] = [(c, labels[i] if labels and i < len(labels) else c) for i, c in enumerate(codes)]
+    return stub, heading, members, re.findall(r'"[^"]*"|[^\s"]+', raw.get("DATA", ""))
+
+
+def px_cells(payload: str) -> list[tuple]:
+    """``(pos, dims, codes, labels, value)`` of every cell; none if the block does not fit."""
+    stub, heading, members, items = px_document(payload)
+    combinations = list(itertools.product(*[members[d] for d in stub + heading]))
+    if len(combinations) != len(items):
+        return []
+    return [(i, tuple(stub + heading), tuple(c for c, _ in cell), tuple(l for _, l in cell),
+             None if item.startswith('"') else float(item))
+            for i, (cell, item) in enumerate(zip(combinations, items, strict=True))]

@@ -7,6 +7,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from cubeframe.operators import cube as ops
+from cubeframe.operators.crosstab import crosstab
+from cubeframe.operators.query import Dimension, query_cube
 from cubeframe.operators.selection import grouped, top
 from cubeframe.plans.context import CubeTables
 from cubeframe.plans.cube import fetch
@@ -60,7 +62,7 @@ def test_pattern_and_grouping(cube):
 
 def test_keep_eliminable_dimensions(cube):
     t, table_id = cube
-    out = fetch(t, table_id, {"time": top(1)}, lang="en", col_code=True, eliminate_rest=False)
+    out = fetch(t, table_id, {"time": top(1)}, lang="en", col_code=True, eliminate="none")
     eliminable = {r.dim for r in t.dimensions.filter(
         (F.col("table_id") == table_id) & (F.col("lang") == "en") & F.col("eliminable")).collect()}
     assert eliminable - {"time"} <= set(out.columns)
@@ -70,3 +72,42 @@ def test_unknown_dimension(cube):
     t, table_id = cube
     with pytest.raises(ValueError, match="unknown dimension"):
         fetch(t, table_id, {"colour": ["red"]})
+
+
+# A made-up cube with a dimension whose name has spaces and a dot.
+PLACE = "place of birth (incl. unknown)"
+DIMENSIONS = [Dimension("sex", "Sex"), Dimension(PLACE, "Place of birth"), Dimension("unit", "Unit", eliminable=False),
+              Dimension("tid", "Year", is_time=True)]
+
+
+@pytest.fixture(scope="module")
+def births(spark):
+    rows = [(sex, place, unit, year, float(10 * i + j)) for i, sex in enumerate(["M", "K", "T"]) for place in ["N", "U"]
+            for j, unit in enumerate(["persons", "percent"]) for year in ["2020", "2021", "2022"]]
+    cells = spark.createDataFrame(rows, f"sex string, `{PLACE}` string, unit string, tid string, value double")
+    labels = [("sex", "M", "Men", 1), ("sex", "K", "Women", 2), (PLACE, "N", "Here", 1), (PLACE, "U", "Elsewhere", 2),
+              ("tid", "2020", "2020", 1), ("tid", "2021", "2021", 2), ("tid", "2022", "2022", 3)]
+    return cells, spark.createDataFrame(labels, "dim string, code string, label string, ordinal long")
+
+
+def test_any_dimension_is_selected_eliminated_and_labelled(births):
+    out = query_cube(*_with_dimensions(births), {PLACE: ["U"], "tid": top(1)}, eliminate="eliminable")
+    assert out.columns == ["Place of birth", "Unit", "Year", "value"]
+    # Only the stored total of sex counts; the unit cannot be eliminated and comes back in full.
+    assert {tuple(r) for r in out.collect()} == {("Elsewhere", "persons", "2022", 20.0), ("Elsewhere", "percent", "2022", 21.0)}
+    summed = query_cube(*_with_dimensions(births), {"sex": "M", "unit": "persons"}, val_code=True, col_code=["sex"])
+    assert summed.columns == ["sex", "Unit", "Year", "value"]
+    assert {tuple(r) for r in summed.collect()} == {("M", "persons", y, 0.0) for y in ("2020", "2021", "2022")}
+    full = query_cube(*_with_dimensions(births), {}, eliminate="none")
+    assert full.count() == 36 and full.columns[:2] == ["Sex", "Place of birth"]
+
+
+def test_any_dimension_can_be_pivoted(births):
+    out = query_cube(*_with_dimensions(births), {PLACE: "*", "unit": "persons"})
+    wide = crosstab(out, ["Place of birth"])
+    assert set(wide.columns) == {"Unit", "Year", "Here", "Elsewhere"} and wide.count() == 3
+
+
+def _with_dimensions(births):
+    cells, members = births
+    return cells, DIMENSIONS, members

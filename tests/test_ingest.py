@@ -51,10 +51,11 @@ def test_made_up_members(replies):
 
 
 def test_made_up_cells(replies):
-    cells, bad = jsonstat.jsonstat_cells(replies)
+    decoded = jsonstat.decode_replies(replies)
+    cells = jsonstat.jsonstat_cells(decoded)
     expected = [c for i, t, p in REPLIES for c in ref.cells(i, t, p)]
     _assert_same(cells.collect(), expected)
-    assert [r.reply_id for r in bad.collect()] == [3]
+    assert [r.reply_id for r in decoded.filter("NOT ok").collect()] == [3]
     first = {(r.pos, r.dim): (r.code, r.label) for r in cells.filter("reply_id = 1").collect()}
     assert first[(1, "g")] == ("M", "Mænd") and first[(3, "g")] == ("K", "Kvinder")
 
@@ -65,7 +66,7 @@ def test_reply_tables(spark, data_root, folder):
     rows = frame.collect()
     _assert_same(jsonstat.jsonstat_members(frame).collect(),
                  [m for r in rows for m in ref.members(r.reply_id, r.payload)])
-    _assert_same(jsonstat.jsonstat_cells(frame)[0].collect(),
+    _assert_same(jsonstat.jsonstat_cells(jsonstat.decode_replies(frame)).collect(),
                  [c for r in rows for c in ref.cells(r.reply_id, r.table_id, r.payload)])
 
 
