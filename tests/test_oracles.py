@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import pytest
 
-from cubeframe.plans import cells, charts, cube, documents, ingest, requests, tables
+from cubeframe.plans import books, cells, charts, cube, documents, ingest, requests, tables
 from cubeframe.streaming import upsert
 from oracle import differences
 
@@ -66,6 +66,9 @@ QUERIES = {
     "request_unmatched": (requests.problems, requests.REQUEST_UNMATCHED_SQL),
     "selection_profile": (requests.profiles, requests.SELECTION_PROFILE_SQL),
     "keep_dimensions": (requests.kept, requests.KEEP_DIMENSIONS_SQL),
+    "latest_tables": (books.latest_tables, books.LATEST_TABLES_SQL),
+    "chart_book": (books.chart_book, books.CHART_BOOK_SQL),
+    "release_problems": (books.release_problems, books.RELEASE_PROBLEMS_SQL),
     "cells_stream_upsert": (upsert.stream_upsert, upsert.STREAM_UPSERT_SQL),
 }
 
