@@ -16,13 +16,13 @@ from __future__ import annotations
 
 from bisect import bisect_left, insort
 from collections import defaultdict
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
 
 from cubeframe.llm.tokens import encoder
 from cubeframe.llm.words import byte_blocks
@@ -114,46 +114,45 @@ def pack(pieces: DataFrame, capacity: int = 2048, length: str = "length") -> Dat
     pieces of its length in its partition, after those of the partitions before
     and all longer ones, so ranking moves counts alone.
     """
-    pieces = pieces.drop("sequence_id", "offset")
-    names = [*pieces.columns, "sequence_id", "offset"]
-
-    def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        met = np.zeros(capacity + 2, np.int64)
-        for batch in batches:
-            size = batch.column(1).fill_null(0).to_numpy()
-            size = np.where((size > 0) & (size <= capacity), size, capacity + 1)
-            order = np.argsort(size, kind="stable")
-            count = np.bincount(size, minlength=len(met))
-            place = np.empty(len(size), np.int64)
-            place[order] = np.arange(len(size)) - np.repeat(np.cumsum(count) - count, count)
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(size), pa.array(place + met[size])], ["piece", "size", "place"])
-            met += count
-
-    columns = StructField("piece", pieces.schema)
+    size = F.col(length).cast("long")
+    spark = pieces.sparkSession
     stored = saved(
-        pieces.select(F.struct("*").alias("piece"), F.col(length).cast("long").alias("size"))
-        .mapInArrow(number, StructType([columns, StructField("size", LongType()), StructField("place", LongType())]))
-        .withColumn("partition", F.spark_partition_id()), "pieces")
+        pieces.select(F.struct(*[F.col(f"`{c}`") for c in pieces.columns if c not in ("sequence_id", "offset")]).alias("piece"),
+                      F.when(size.between(1, capacity), size).otherwise(capacity + 1).alias("size"))
+        .withColumn("place", _numbers(capacity)("size")).withColumn("partition", F.spark_partition_id()), "pieces")
     sizes = saved(stored.groupBy("partition", "size").agg(F.count(F.lit(1)).alias("n")), "piece-sizes")
     # At most one row for each length up to the capacity, whatever the input.
     counts = {row["size"]: row["n"] for row in sizes.groupBy("size").agg(F.sum("n").alias("n")).collect()}
     if capacity + 1 in counts:
         raise ValueError(f"piece lengths must be from 1 to {capacity}")
-    runs = best_fit(counts, capacity)
-    longer = np.zeros(capacity + 2, np.int64)
-    for size in range(capacity, 0, -1):
-        longer[size - 1] = longer[size] + counts.get(size, 0)
+    runs: dict[int, list] = {size: [] for size in counts}
+    longer = {size: sum(n for other, n in counts.items() if other > size) for size in counts}
+    for rank, size, share, sequence, offset in best_fit(counts, capacity).tolist():
+        runs[size].append((rank - longer[size], share, sequence, offset))
+    # As few rows: where the pieces of a length go.
+    places = F.broadcast(spark.createDataFrame(
+        list(runs.items()), "size long, runs array<struct<rank: long, share: long, sequence: long, offset: long>>"))
     earlier = Window.partitionBy("size").orderBy("partition").rowsBetween(Window.unboundedPreceding, -1)
     starts = sizes.select("partition", "size", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("before"))
+    return (stored.join(starts, ["partition", "size"]).join(places, "size").withColumn("rank", F.col("before") + F.col("place"))
+            .withColumn("run", F.expr("element_at(filter(runs, r -> r.rank <= rank), -1)"))
+            .select("piece.*", F.expr("run.sequence + (rank - run.rank) div run.share").alias("sequence_id"),
+                    F.expr("run.offset + (rank - run.rank) % run.share * size").alias("offset")))
 
-    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            rank = sum(batch.column(c).to_numpy() for c in ("place", "before")) + longer[batch.column("size").to_numpy()]
-            first, size, share, sequence, offset = runs[np.searchsorted(runs[:, 0], rank, "right") - 1].T
-            yield pa.RecordBatch.from_arrays(
-                [*batch.column("piece").flatten(), pa.array(sequence + (rank - first) // share),
-                 pa.array(offset + (rank - first) % share * size)], names)
-
-    schema = StructType([*pieces.schema, StructField("sequence_id", LongType()), StructField("offset", LongType())])
-    return stored.join(starts, ["partition", "size"]).mapInArrow(place, schema)
+
+def _numbers(capacity: int) -> Callable:
+    """Number the rows of each size in a partition, from 0."""
+
+    @F.pandas_udf("long")
+    def number(sizes: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        met = np.zeros(capacity + 2, np.int64)
+        for batch in sizes:
+            size = batch.to_numpy(np.int64)
+            order = np.argsort(size, kind="stable")
+            count = np.bincount(size, minlength=len(met))
+            place = np.empty(len(size), np.int64)
+            place[order] = np.arange(len(size)) - np.repeat(np.cumsum(count) - count, count)
+            yield pd.Series(place + met[size])
+            met += count
+
+    return number.asNondeterministic()

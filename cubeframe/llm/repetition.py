@@ -93,7 +93,7 @@ def repetition_counts(docs: DataFrame, text: str = "text", min_run: int = 10) ->
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = batch.column(1)
+            texts = batch.column(0).flatten()[names.index(text)].cast(pa.string())
             for first, data, offsets in byte_blocks(texts):
                 words = find_words(data, offsets, fold_case=False)
                 run = repeated_runs(words)
@@ -113,7 +113,7 @@ def repetition_counts(docs: DataFrame, text: str = "text", min_run: int = 10) ->
                     [*rows.column(0).flatten(), *(pa.array(c, pa.int64()) for c in columns)], [*names, *COUNTS])
 
     schema = StructType([*docs.schema, *(StructField(name, LongType()) for name in COUNTS)])
-    return docs.select(F.struct("*").alias("doc"), F.col(text).cast("string").alias("text")).mapInArrow(counted, schema)
+    return docs.select(F.struct("*").alias("doc")).mapInArrow(counted, schema)
 
 
 def judge_repetition(docs: DataFrame, text: str = "text", min_words: int = 50, min_run: int = 10,
