@@ -31,8 +31,10 @@ from cubeframe.session import saved
 
 def token_pieces(docs: DataFrame, tokenizer: str, end_id: int, capacity: int = 2048,
                  key: str = "doc_id", text: str = "text") -> DataFrame:
-    """``(key, piece, start, length, ids)``: each text's ids and ``end_id`` in
-    pieces of ``capacity`` ids, the last one possibly shorter.
+    """``(key, piece, start, length, place, ids)``: each text's ids and
+    ``end_id`` in pieces of ``capacity`` ids, the last one possibly shorter.
+
+    ``place`` numbers the pieces of each length in their partition, from 0.
 
     Null and empty texts have the end id alone.  ``ids`` are little-endian
     unsigned 32-bit integers.
@@ -40,7 +42,7 @@ def token_pieces(docs: DataFrame, tokenizer: str, end_id: int, capacity: int = 2
     kind = docs.schema[key].dataType.simpleString()
 
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = encoder(tokenizer).encode
+        encode, numbers = encoder(tokenizer).encode, SizeNumbers(capacity)
         for batch in batches:
             for first, data, offsets in byte_blocks(batch.column(1)):
                 ids, bounds = encode(data, offsets)
@@ -53,12 +55,28 @@ def token_pieces(docs: DataFrame, tokenizer: str, end_id: int, capacity: int = 2
                 ends = np.concatenate([[0], np.cumsum(length)])
                 yield pa.RecordBatch.from_arrays([
                     batch.column(0).take(pa.array(first + doc)), pa.array(piece.astype(np.int32)), pa.array(piece * capacity),
-                    pa.array(length), pa.Array.from_buffers(pa.binary(), len(doc), [
+                    pa.array(length), pa.array(numbers.take(length)), pa.Array.from_buffers(pa.binary(), len(doc), [
                         None, pa.py_buffer((ends * 4).astype(np.int32)), pa.py_buffer(ids.astype("<u4"))]),
-                ], [key, "piece", "start", "length", "ids"])
+                ], [key, "piece", "start", "length", "place", "ids"])
 
     return (docs.select(F.col(key), F.col(text).cast("string"))
-            .mapInArrow(pieces, f"`{key}` {kind}, piece int, start long, length long, ids binary"))
+            .mapInArrow(pieces, f"`{key}` {kind}, piece int, start long, length long, place long, ids binary"))
+
+
+class SizeNumbers:
+    """Number rows of each size in the order in which they come, from 0."""
+
+    def __init__(self, capacity: int):
+        self.met = np.zeros(capacity + 2, np.int64)
+
+    def take(self, size: np.ndarray) -> np.ndarray:
+        order = np.argsort(size, kind="stable")
+        count = np.bincount(size, minlength=len(self.met))
+        place = np.empty(len(size), np.int64)
+        place[order] = np.arange(len(size)) - np.repeat(np.cumsum(count) - count, count)
+        place += self.met[size]
+        self.met += count
+        return place
 
 
 def best_fit(lengths: Mapping[int, int], capacity: int) -> np.ndarray:
@@ -102,7 +120,7 @@ def best_fit(lengths: Mapping[int, int], capacity: int) -> np.ndarray:
     return np.array(placed, np.int64).reshape(-1, 5)
 
 
-def pack(pieces: DataFrame, capacity: int = 2048, length: str = "length") -> DataFrame:
+def pack(pieces: DataFrame, capacity: int = 2048, length: str = "length", place: str | None = None) -> DataFrame:
     """Add ``sequence_id`` and ``offset`` to every row of ``pieces``.
 
     Pieces of a sequence follow each other from offset 0 without gaps and sum
@@ -112,14 +130,17 @@ def pack(pieces: DataFrame, capacity: int = 2048, length: str = "length") -> Dat
 
     Pieces stay where they were written.  A piece's rank is its number among
     pieces of its length in its partition, after those of the partitions before
-    and all longer ones, so ranking moves counts alone.
+    and all longer ones, so ranking moves counts alone.  ``place`` names a column
+    of ``pieces`` that has this number already, as ``token_pieces`` gives it; the
+    frame must not have been shuffled since, and the column is left out.
     """
     size = F.col(length).cast("long")
     spark = pieces.sparkSession
     stored = saved(
-        pieces.select(F.struct(*[F.col(f"`{c}`") for c in pieces.columns if c not in ("sequence_id", "offset")]).alias("piece"),
-                      F.when(size.between(1, capacity), size).otherwise(capacity + 1).alias("size"))
-        .withColumn("place", _numbers(capacity)("size")).withColumn("partition", F.spark_partition_id()), "pieces")
+        pieces.select(F.struct(*[F.col(f"`{c}`") for c in pieces.columns if c not in ("sequence_id", "offset", place)]).alias("piece"),
+                      F.when(size.between(1, capacity), size).otherwise(capacity + 1).alias("size"),
+                      *([F.col(place).alias("place")] if place else []))
+        .transform(lambda rows: rows if place else rows.withColumn("place", _numbers(capacity)("size"))).withColumn("partition", F.spark_partition_id()), "pieces")
     sizes = saved(stored.groupBy("partition", "size").agg(F.count(F.lit(1)).alias("n")), "piece-sizes")
     # At most one row for each length up to the capacity, whatever the input.
     counts = {row["size"]: row["n"] for row in sizes.groupBy("size").agg(F.sum("n").alias("n")).collect()}
@@ -145,14 +166,8 @@ def _numbers(capacity: int) -> Callable:
 
     @F.pandas_udf("long")
     def number(sizes: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        met = np.zeros(capacity + 2, np.int64)
+        numbers = SizeNumbers(capacity)
         for batch in sizes:
-            size = batch.to_numpy(np.int64)
-            order = np.argsort(size, kind="stable")
-            count = np.bincount(size, minlength=len(met))
-            place = np.empty(len(size), np.int64)
-            place[order] = np.arange(len(size)) - np.repeat(np.cumsum(count) - count, count)
-            yield pd.Series(place + met[size])
-            met += count
+            yield pd.Series(numbers.take(batch.to_numpy(np.int64)))
 
     return number.asNondeterministic()

@@ -83,7 +83,7 @@ def document_pieces(spark: SparkSession, tables_dir: str) -> DataFrame:
 def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's place in training sequences of 2048 tokens."""
     cut = packing.token_pieces(_table(spark, tables_dir, "documents"), tokenizer_file(), end_id=0)
-    return packing.pack(cut.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+    return packing.pack(cut.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), place="place")
 
 
 def shared_document_passages(spark: SparkSession, tables_dir: str) -> DataFrame:

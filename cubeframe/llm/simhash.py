@@ -126,12 +126,11 @@ def one_per_group(docs: DataFrame, key: str = "doc_id", text: str = "text",
     """
     # Written first, so that every use sees the same row numbers.
     rows = saved(docs.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("doc")), "numbered-documents")
-    # The row numbers to keep are written too, so that Spark knows how few they
-    # are and can pick the documents without shuffling their texts.
     with intermediate_tables(docs.sparkSession):
         texts = rows.select("row", F.col("doc").getField(text).alias("text"))
         keys = rows.select("row", F.col("doc").getField(key).alias("key"))
         first = (near_duplicates(texts, "row", "text", size, distance).join(keys, "row").groupBy("component_id")
                  .agg(F.min(F.struct(F.col("key").isNull().alias("no_key"), "key", "row")).alias("first")))
         kept = saved(first.select("first.row"), "kept-documents", lasting=True)
-    return rows.join(kept, "row", "left_semi").select("doc.*")
+    # A large corpus keeps too many rows to broadcast their numbers, so the join is planned alike for all.
+    return rows.join(kept.hint("merge"), "row", "left_semi").select("doc.*")
