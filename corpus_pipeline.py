@@ -38,7 +38,7 @@ def cut_shared_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Token ids of all documents in sequences of 2048."""
-    return pack(token_pieces(docs, tokenizer_file(), end_id=0))
+    return pack(token_pieces(docs, tokenizer_file(), end_id=0), place="place")
 
 
 STAGES = [
