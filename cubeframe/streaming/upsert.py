@@ -120,9 +120,9 @@ def stream_upsert(spark: SparkSession, tables_dir: str, out_dir: str | None = No
     """Run the upsert stream over a folder's raw cells until caught up, then
     return the current table.
 
-    The job folder is keyed by the source path, so running again resumes
-    from the checkpoint and yields the same table.  Once caught up, the
-    change log is compacted into a snapshot.
+    With the same ``out_dir``, running again resumes from its checkpoint;
+    without one, every run starts afresh in a new folder.  Both yield the same
+    table.  Once caught up, the change log is compacted into a snapshot.
     """
     source = table_path(tables_dir, "cube_cells")
     out_dir = out_dir or shared_folder(spark, "stream_upsert", source)
