@@ -5,8 +5,8 @@ rows are numbered at scale instead: a range shuffle sorts them across many
 partitions, the sorted rows are stored with their partition and place, and a
 running sum over the stored partitions' row counts (one row per partition, a
 proven bound) gives each partition its offset.  Runs of equal consecutive
-labels then follow from equi-joins on neighbouring row numbers, so no single
-group or label has to sit in one task.
+labels are found in blocks of numbered rows and joined across their edges, so
+no single group or label has to sit in one task.
 """
 
 from __future__ import annotations
@@ -19,6 +19,8 @@ from pyspark.sql import functions as F
 from cubeframe.session import saved
 
 _ID_BITS = 33  # monotonically_increasing_id keeps the record number in the low 33 bits
+#: Numbered rows that one task scans for runs.
+BLOCK = 1 << 20
 
 
 def _sort_cols(order: Sequence[Column | str]) -> list[Column]:
@@ -82,23 +84,24 @@ def runs(numbered: DataFrame, label: str, row_no: str = "row_no") -> DataFrame:
     """Runs of equal consecutive labels as ``(label, start, end)``.
 
     Null and blank labels form no run, but they keep their positions and
-    break the runs around them.  Neighbours are found with equi-joins on
-    ``row_no - 1`` and ``row_no + 1``.
+    break the runs around them.  Rows are scanned in blocks of ``BLOCK``; only
+    the runs that touch a block's first or last row, two a block at most, meet
+    those of the neighbouring blocks, so a run may span many blocks.
     """
-    base = numbered.select(F.col(row_no).alias("_r"), F.col(label).alias("_lab"))
-    prev = base.select((F.col("_r") + 1).alias("_r"), F.col("_lab").alias("_prev"))
-    nxt = base.select((F.col("_r") - 1).alias("_r"), F.col("_lab").alias("_next"))
-    joined = base.join(prev, "_r", "left").join(nxt, "_r", "left")
-    blank = F.col("_lab").isNull() | (F.trim(F.col("_lab")) == "")
-    edges = joined.filter(~blank).select(
-        "_r", "_lab",
-        (~F.col("_lab").eqNullSafe(F.col("_prev"))).alias("_start"),
-        (~F.col("_lab").eqNullSafe(F.col("_next"))).alias("_end"))
-    starts = number_rows(edges.filter("_start").select("_r", "_lab"), ["_r"], name="_k")
-    ends = number_rows(edges.filter("_end").select(F.col("_r").alias("_e")), ["_e"], name="_k")
-    return starts.join(ends, "_k").select(
-        F.col("_lab").alias(label), F.col("_r").cast("long").alias("start"),
-        F.col("_e").cast("long").alias("end"))
+    rows = numbered.select(F.col(row_no).alias("r"), F.col(label).alias("label")).withColumn("block", F.expr(f"r div {BLOCK}"))
+    scan = Window.partitionBy("block").orderBy("r")
+    fresh = ~F.col("label").eqNullSafe(F.lag("label").over(scan))
+    inside = (rows.withColumn("fresh", fresh.cast("long")).withColumn("run", F.sum("fresh").over(scan))
+              .filter(F.trim("label") != "").groupBy("block", "run")
+              .agg(F.first("label").alias("label"), F.min("r").alias("start"), F.max("r").alias("end")))
+    edge = (F.col("start") % BLOCK == 0) | (F.col("end") % BLOCK == BLOCK - 1)
+    along = Window.orderBy("start")
+    goes_on = (F.lag("end").over(along) + 1 == F.col("start")) & (F.lag("label").over(along) == F.col("label"))
+    joined = (inside.filter(edge).withColumn("fresh", (~F.coalesce(goes_on, F.lit(False))).cast("long"))
+              .withColumn("run", F.sum("fresh").over(along)).groupBy("run")
+              .agg(F.first("label").alias("label"), F.min("start").alias("start"), F.max("end").alias("end")))
+    found = inside.filter(~edge).select("label", "start", "end").unionByName(joined.select("label", "start", "end"))
+    return found.select(F.col("label").alias(label), F.col("start").cast("long"), F.col("end").cast("long"))
 
 
 def flag_rows(numbered: DataFrame, first_col: str, positions: Sequence[int] = (),

@@ -4,6 +4,7 @@ rows, ties, stored totals and codes that look like wildcards."""
 from __future__ import annotations
 
 import datetime as dt
+from unittest import mock
 
 import pytest
 from hypothesis import given, settings
@@ -186,11 +187,12 @@ def test_unmatched_requests(long):
     assert out[("sex", "M")].problem == "unknown_dimension"
 
 
-@settings(max_examples=15, deadline=None)
-@given(st.lists(st.sampled_from(["N", "S", None, " ", "N"]), min_size=1, max_size=30))
-def test_runs_match_a_loop(spark, labels):
+@settings(max_examples=25, deadline=None)
+@given(st.lists(st.sampled_from(["N", "S", None, " ", "N"]), min_size=1, max_size=30), st.sampled_from([1, 2, 3, 7, 1 << 20]))
+def test_runs_match_a_loop(spark, labels, block):
     df = spark.createDataFrame([(i + 1, g) for i, g in enumerate(labels)], "row_no long, grp string")
-    got = sorted((r.grp, r.start, r.end) for r in rows.runs(df, "grp").collect())
+    with mock.patch.object(rows, "BLOCK", block):
+        got = sorted((r.grp, r.start, r.end) for r in rows.runs(df, "grp").collect())
     expected, i = [], 0
     while i < len(labels):
         j = i
