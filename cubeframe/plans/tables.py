@@ -8,7 +8,7 @@ table ID; afterwards the ID filter reaches the Parquet scan.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cubeframe.functions import formatting as fmt
@@ -132,30 +132,35 @@ def labels(spark: SparkSession, tables_dir: str) -> DataFrame:
     return long.withColumn("label", fmt.chart_label(F.col("value"), 1, " pers.", "da"))
 
 
-def _formatted_wide(t: CubeTables, digits: int = 3) -> tuple[DataFrame, list[str], dict[str, int]]:
-    long = district_gender_frame(t)
-    table = xt.crosstab(long, ["gender"], stubs=["district", "time"], order="sorted")
-    measures = [c for c in table.columns if c not in ("district", "time")]
-    row = table.agg(*[F.max(fmt.significant_decimals(F.col(f"`{c}`"), digits)).alias(c)
-                      for c in measures]).first()
-    decimals = {c: int(row[c] or 0) for c in measures}
-    return table, measures, decimals
+def _at_column_decimals(long: DataFrame, col_dims: list[str], digits: int) -> DataFrame:
+    """``long`` with ``shown``, its values printed with the decimals that their
+    crosstab column needs for ``digits`` significant figures.
+
+    The columns must have been counted: one row of each is broadcast.
+    """
+    named = long.withColumn("column", xt.column_name(col_dims))
+    decimals = named.groupBy("column").agg(
+        F.coalesce(F.max(fmt.significant_decimals(F.col("value"), digits)), F.lit(0)).alias("decimals"))
+    return named.join(F.broadcast(decimals), "column").withColumn("shown", fmt.format_fixed(F.col("value"), F.col("decimals")))
+
+
+def _formatted_genders(spark: SparkSession, tables_dir: str, shown: Column) -> DataFrame:
+    """The gender crosstab of ``shown``, an expression over values and their text."""
+    long = district_gender_frame(CubeTables(spark, tables_dir))
+    columns = xt.collect_columns(xt.column_index(long, ["district", "time"], ["gender"], order="sorted"))
+    text = _at_column_decimals(long, ["gender"], digits=3).withColumn("shown", shown)
+    return xt.crosstab(text, ["gender"], stubs=["district", "time"], value="shown", columns=columns)
 
 
 def zeros_replaced(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The formatted gender crosstab with zero cells shown as an en dash."""
-    table, measures, decimals = _formatted_wide(CubeTables(spark, tables_dir))
-    return table.select("district", "time", *[
-        fmt.replace_zero(F.col(f"`{c}`"), fmt.format_fixed(F.col(f"`{c}`"), decimals[c])).alias(c)
-        for c in measures])
+    return _formatted_genders(spark, tables_dir, fmt.replace_zero(F.col("value"), F.col("shown")))
 
 
 def missing_replaced(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The formatted gender crosstab with missing cells and pivot holes shown as '..'."""
-    table, measures, decimals = _formatted_wide(CubeTables(spark, tables_dir))
-    return table.select("district", "time", *[
-        fmt.replace_missing(F.col(f"`{c}`"), fmt.format_fixed(F.col(f"`{c}`"), decimals[c])).alias(c)
-        for c in measures])
+    table = _formatted_genders(spark, tables_dir, fmt.replace_missing(F.col("value"), F.col("shown")))
+    return table.fillna(fmt.MISSING, subset=[f"`{c}`" for c in table.columns[2:]])
 
 
 def plain_table(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -193,12 +198,10 @@ def publication_crosstab(spark: SparkSession, tables_dir: str, out_dir: str | No
     index = spark.read.parquet(f"{out_dir}/columns")
     xt.header_spans(index, ["time", "gender"]).write.mode("overwrite").parquet(f"{out_dir}/spans")
     names = xt.collect_columns(index)
-    table = xt.crosstab(labelled, ["time", "gender"], stubs=["district"], columns=names)
-    decimals = table.agg(*[F.max(fmt.significant_decimals(F.col(f"`{n}`"), digits)) for n in names]).first()
-    shown = table.select("district", *[
-        fmt.replace_missing(F.col(f"`{n}`"), fmt.replace_zero(
-            F.col(f"`{n}`"), fmt.format_fixed(F.col(f"`{n}`"), int(d or 0)))).alias(n)
-        for n, d in zip(names, decimals, strict=True)])
+    text = _at_column_decimals(labelled, ["time", "gender"], digits).withColumn(
+        "shown", fmt.replace_missing(F.col("value"), fmt.replace_zero(F.col("value"), F.col("shown"))))
+    shown = xt.crosstab(text, ["time", "gender"], stubs=["district"], value="shown", columns=names)
+    shown = shown.fillna(fmt.MISSING, subset=[f"`{n}`" for n in names])
     shown.write.mode("overwrite").parquet(f"{out_dir}/wide")
     # Long form: every district against every column, holes included.
     cells = spark.read.schema(shown.schema).parquet(f"{out_dir}/wide").select("district", F.explode(F.array(*[

@@ -163,6 +163,18 @@ def test_repeated_crosstab_cells_are_an_error(long):
         xt.crosstab(twice, ["gender"], stubs=["district", "time"]).collect()
 
 
+def test_crosstabs_wider_than_the_limit_are_an_error(spark, long):
+    most = spark.conf.get("spark.sql.pivotMaxValues")
+    spark.conf.set("spark.sql.pivotMaxValues", "2")
+    try:
+        with pytest.raises(Exception, match="more columns than"):
+            xt.crosstab(long, ["gender"], stubs=["district", "time"])
+        narrow = xt.crosstab(long, ["gender"], stubs=["district", "time"], drop={"gender": ["T"]})
+        assert narrow.columns == ["district", "time", "K", "M"]
+    finally:
+        spark.conf.set("spark.sql.pivotMaxValues", most)
+
+
 def test_drop_keeps_rows_with_only_dropped_cells(long):
     wide = xt.crosstab(long, ["gender"], stubs=["district", "time"], drop={"gender": ["T"]})
     assert "T" not in wide.columns and wide.count() == 4
