@@ -4,7 +4,7 @@ Two kinds of passages are compared, both in the whole texts:
 
 1. Windows of a fixed number of words at starts that the words themselves
    choose, so a passage pasted into different paragraphs is still cut alike.
-   These match word for word.
+   These match word for word, and grow by the equal words around them.
 2. Paragraphs (lines), by name for equal ones and by MinHash bands over their
    word shingles for similar ones.  Differing paragraphs that collide in a band
    are verified by their exact Jaccard similarity.
@@ -26,7 +26,7 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cubeframe.llm.components import components
@@ -41,10 +41,14 @@ _ORDERS = mix(np.arange(1, BANDS * ROWS + 1, dtype=np.uint64)) | np.uint64(1)
 #: A window starts at every line and at the least shingle of every ``STARTS``, so any passage of
 #: ``WINDOW + STARTS - 1`` = 36 words or more has a whole one.
 WINDOW, STARTS = 25, 12
+#: Keys with over one in ``COMMON`` of all rows are joined by broadcast; there are fewer of them.
+COMMON = 1000
 #: Documents whose texts are unpacked at a time when passages are cut out.
 ROWS_AT_ONCE = 500
-_COLUMNS = ["key", "name", "doc", "earlier", "begin", "end"]
-_SCHEMA = "key long, name long, doc long, earlier long, begin int, end int"
+_COLUMNS = ["key", "name", "doc", "earlier", "at", "begin", "end"]
+_SCHEMA = "key long, name long, doc long, earlier long, at int, begin int, end int"
+_AROUND = ("doc long, begin int, n long, before array<long>, after array<long>, "
+           "starts array<int>, ends array<int>")
 
 
 def _line_starts(data: np.ndarray, words: Words) -> np.ndarray:
@@ -105,15 +109,16 @@ def _found(docs: DataFrame, find: Callable, rows: Callable, schema: str) -> Data
 
 def _window_rows(doc: np.ndarray, begin: np.ndarray, end: np.ndarray, name: np.ndarray) -> pa.RecordBatch:
     """One row per window.  A copy of an earlier document's window in the same
-    batch has that document and a bucket of its own."""
-    _, group = np.unique(name, return_inverse=True)
-    first = np.full(group.max(initial=-1) + 1, np.iinfo(np.int64).max)
-    np.minimum.at(first, group, doc)
-    settled = doc > first[group]
+    batch has that document, the window's place there and a bucket of its own."""
+    order = np.lexsort((begin, doc, name))
+    fresh = np.append(True, name[order][1:] != name[order][:-1])[:len(name)]
+    first = np.empty(len(name), np.int64)
+    first[order] = order[fresh][np.cumsum(fresh) - 1]
+    settled = doc > doc[first]
     key = np.where(settled, mix(doc.astype(np.uint64) + name), name)
     return pa.RecordBatch.from_arrays([
-        pa.array(key.view(np.int64)), pa.array(name.view(np.int64)), pa.array(doc), pa.array(first[group], mask=~settled),
-        pa.array(begin.astype(np.int32)), pa.array(end.astype(np.int32))], _COLUMNS)
+        pa.array(key.view(np.int64)), pa.array(name.view(np.int64)), pa.array(doc), pa.array(doc[first], mask=~settled),
+        pa.array(begin[first].astype(np.int32), mask=~settled), pa.array(begin.astype(np.int32)), pa.array(end.astype(np.int32))], _COLUMNS)
 
 
 def _met_windows(docs: DataFrame) -> DataFrame:
@@ -136,10 +141,88 @@ def _paragraph_rows(doc: np.ndarray, begin: np.ndarray, end: np.ndarray, name: n
         pa.ListArray.from_arrays(pa.array(ends), pa.array(keys[fresh].ravel().view(np.int64)))], ["name", "doc", "begin", "end", "keys"])
 
 
-def _later(placed: DataFrame, first: str = "doc") -> DataFrame:
-    """Passages outside the first document of their ``cluster``."""
-    kept = placed.groupBy("cluster").agg(F.min(F.expr(first)).alias("kept_in"))
-    return placed.join(kept, "cluster").filter("doc > kept_in").select("doc", "begin", "end", "kept_in")
+def _look_up(rows: DataFrame, table: DataFrame, on: list[str]) -> DataFrame:
+    """``rows`` joined with ``table``, which has one row per key and the number
+    ``n`` of rows that have it.
+
+    A key with a large share of all rows never goes to a single task.
+    """
+    least = (table.agg(F.sum("n")).first()[0] or 0) / COMMON
+    common = F.broadcast(table.filter(F.col("n") > least))
+    rare = rows.join(common.select(on), on, "left_anti").join(table.filter(F.col("n") <= least), on)
+    return rows.join(common, on).unionByName(rare).drop("n")
+
+
+def _around(docs: DataFrame, places: DataFrame) -> DataFrame:
+    """The words next to the windows that begin at ``places`` (``doc, begin, n``),
+    the nearest first: ``STARTS - 1`` on each side, null beyond the text."""
+
+    def around(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        steps = np.arange(STARTS - 1)
+        for batch in batches:
+            for doc, value, asked in zip(*batch.columns, strict=True):
+                data = np.frombuffer(value.as_py().encode(), np.uint8)
+                words = find_words(data, np.array([0, len(data)]))
+                begin, n = asked.values.flatten()
+                at = np.searchsorted(words.start, begin.to_numpy())[:, None]
+                bounds = pa.array(np.arange(len(begin) + 1, dtype=np.int32) * len(steps))
+
+                def lists(place: np.ndarray, values: np.ndarray, bounds: pa.Array = bounds) -> pa.Array:
+                    place = place.ravel()
+                    beyond = (place < 0) | (place >= len(values))
+                    return pa.ListArray.from_arrays(bounds, pa.array(values[np.where(beyond, 0, place)], mask=beyond))
+
+                before, after = at - 1 - steps, at + WINDOW + steps
+                hashes = words.hash.view(np.int64)
+                yield pa.RecordBatch.from_arrays([
+                    pa.array(np.full(len(begin), doc.as_py())), begin, n, lists(before, hashes), lists(after, hashes),
+                    lists(before, words.start.astype(np.int32)), lists(after, words.end.astype(np.int32))],
+                    ["doc", "begin", "n", "before", "after", "starts", "ends"])
+
+    asked = saved(places.groupBy("doc").agg(F.collect_list(F.struct("begin", "n")).alias("asked")), "window-places")
+    return saved(docs.join(asked, "doc").select("doc", "text", "asked").mapInArrow(around, _AROUND)
+                 .dropDuplicates(["doc", "begin"]), "around-windows")
+
+
+def _copied(docs: DataFrame) -> DataFrame:
+    """Spans that match an earlier document word for word."""
+    met = _met_windows(docs)
+    keepers = saved(
+        met.groupBy("name").agg(F.min(F.struct(F.coalesce("earlier", "doc").alias("kept_in"), F.coalesce("at", "begin").alias("kept_at")))
+                                .alias("keeper"), F.count("*").alias("n")).select("name", "keeper.*", "n"), "window-keepers")
+    later = saved(_look_up(met.select("name", "doc", "begin", "end"), keepers, ["name"]).filter("doc > kept_in").drop("name"), "later-windows")
+    # Only the ends of a run of windows can have equal words beside them that are in no window.
+    run = Window.partitionBy("doc").orderBy("begin")
+    ends = saved(
+        later.withColumns({"opens": F.coalesce(F.lag("end").over(run) < F.col("begin"), F.lit(True)),
+                           "closes": F.coalesce(F.lead("begin").over(run) > F.col("end"), F.lit(True))})
+        .filter("opens OR closes"), "window-runs")
+    around = _around(docs, ends.select("doc", "begin").union(ends.select("kept_in", "kept_at")).groupBy("doc", "begin").agg(F.count("*").alias("n")))
+    kept = around.select(F.col("doc").alias("kept_in"), F.col("begin").alias("kept_at"), "n",
+                         F.col("before").alias("kept_before"), F.col("after").alias("kept_after"))
+
+    def grown(edge: str, places: str, own: str, other: str) -> Column:
+        """The edge after the equal words next to it."""
+        equal = F.zip_with(own, other, lambda a, b: F.coalesce(a == b, F.lit(False)))
+        differs = F.array_position(equal, F.lit(False)).cast("int")
+        count = F.when(differs == 0, F.size(own)).otherwise(differs - 1)
+        return F.when(count > 0, F.get(places, count - 1)).otherwise(F.col(edge))
+
+    wider = _look_up(ends.join(around.drop("n"), ["doc", "begin"]), kept, ["kept_in", "kept_at"]).select(
+        "doc", F.when(F.col("opens"), grown("begin", "starts", "before", "kept_before")).otherwise(F.col("begin")).alias("begin"),
+        F.when(F.col("closes"), grown("end", "ends", "after", "kept_after")).otherwise(F.col("end")).alias("end"), "kept_in")
+    return later.select("doc", "begin", "end", "kept_in").union(wider)
+
+
+def _repeated(paragraphs: DataFrame, clusters: DataFrame) -> DataFrame:
+    """Paragraphs outside the first document of their cluster."""
+    names = (paragraphs.groupBy("name").agg(F.min("doc").alias("first"), F.count("*").alias("copies"))
+             .join(clusters.select(F.col("node").alias("name"), "component"), "name", "left")
+             .select("name", "first", "copies", F.coalesce("component", "name").alias("cluster")))
+    names = saved(names, "paragraph-names")
+    keepers = saved(names.groupBy("cluster").agg(F.min("first").alias("kept_in"), F.count("*").alias("n")), "paragraph-keepers")
+    named = saved(_look_up(names, keepers, ["cluster"]).select("name", "kept_in", F.col("copies").alias("n")), "kept-paragraphs")
+    return _look_up(paragraphs.drop("keys"), named, ["name"]).filter("doc > kept_in").select("doc", "begin", "end", "kept_in")
 
 
 def link_similar(marks: np.ndarray, size: np.ndarray, similarity: float) -> tuple[np.ndarray, np.ndarray]:
@@ -237,12 +320,10 @@ def shared_passages(docs: DataFrame, key: str = "doc_id", text: str = "text", si
     text, and don't remove each other's passages.
     """
     docs = docs.select(F.col(key).cast("long").alias("doc"), F.col(text).cast("string").alias("text")).filter("doc IS NOT NULL")
-    windows = _later(_met_windows(docs).withColumn("cluster", F.col("name")), "coalesce(earlier, doc)")
+    windows = _copied(docs)
     paragraphs = saved(_found(docs, _paragraphs, _paragraph_rows, "name long, doc long, begin int, end int, keys array<long>"), "paragraphs")
     clusters = components(_alike(docs, paragraphs, similarity), "paragraph-clusters")
-    placed = (paragraphs.drop("keys").join(clusters.withColumnRenamed("node", "name"), "name", "left")
-              .withColumn("cluster", F.coalesce("component", "name")))
-    return windows.union(_later(placed)).withColumnRenamed("doc", key)
+    return windows.union(_repeated(paragraphs, clusters)).withColumnRenamed("doc", key)
 
 
 def remove_passages(docs: DataFrame, key: str = "doc_id", text: str = "text", similarity: float = 0.8) -> DataFrame:

@@ -340,8 +340,7 @@ def test_passages_inside_other_text_are_cut_from_later_documents(spark):
     texts = dict(rows)
     assert len(after) == len(rows) and all(after[i] == texts[i] for i in (1, 20, 30, 31, 32))
     for i in range(2, 9):
-        left = set(after[i].split())
-        assert len(left & set(passage.split())) < 25 and set(prose(300 + i, 60).split()) <= left
+        assert after[i] == f"{prose(100 + i, 30 + i)}  {prose(200 + i, 40)}\n{prose(300 + i, 60)}"
 
 
 def test_edited_paragraphs_are_removed_whole(spark):
