@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cubeframe.functions.codes import period_end
+from cubeframe.session import dealt
 from cubeframe.sources.cells import CELL_KEY, DIMS
 
 SECONDS_PER_DAY = 86_400
@@ -26,13 +27,14 @@ def cell_revisions(cells: DataFrame) -> DataFrame:
     ``(value, loaded_at)`` pairs and at least two distinct values (null is a
     value).  Ties in ``loaded_at`` take the greatest value, nulls last.
 
-    Rows are hash-partitioned on the cell key once; the distinct versions,
+    Rows are hash-partitioned on the cell key once, over as many tasks as their
+    number asks for; the distinct versions,
     the distinct pairs and the per-cell aggregate all group by supersets of
     that key, so they reuse the partitioning instead of shuffling again.
     Two distinct values are detected as ``min < max`` or a null beside a
     number, which needs no distinct count.
     """
-    versions = (cells.repartition(*CELL_KEY)
+    versions = (dealt(cells, *CELL_KEY)
                 .select(*CELL_KEY, "value", "loaded_at", "status").distinct())
     pairs = versions.groupBy(*CELL_KEY, "value", "loaded_at").agg(F.count(F.lit(1)).alias("_n"))
     v = F.col("value")
