@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from cubeframe import session
 from cubeframe.operators import audit
+from cubeframe.sources.cells import current_cells
 from cubeframe.sources.tables import SCHEMAS
 
 DAY = dt.datetime(2026, 1, 1)
@@ -35,3 +36,9 @@ def loads(spark):
 def test_revisions(spark, small_tasks):
     found = audit.cell_revisions(loads(spark))
     assert tasks(found) > 10 and found.count() == 400
+
+
+def test_current_cells_and_stored_totals(spark, small_tasks):
+    current = current_cells(loads(spark))
+    assert tasks(current) > 10 and {row.value for row in current.collect()} == {2.0}
+    assert audit.totals_check(current.withColumn("value", F.when(F.col("gender") == "T", 5.0).otherwise(F.col("value")))).count() == 200
