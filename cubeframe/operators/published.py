@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from cubeframe.functions import formatting as fmt
 from cubeframe.operators.audit import infer_types
+from cubeframe.session import dealt
 from cubeframe.sources.cells import DIMS
 
 TOTAL = "T"
@@ -56,19 +57,19 @@ def typed(table: DataFrame, columns: Sequence[str], text: Collection[str] = ())
     return table.withColumns({name: cast(name) for name in columns})
 
 
-def newest_cells(cells: DataFrame) -> DataFrame:
+def newest_cells(cells: DataFrame, rows: int | None = None) -> DataFrame:
     """One row per cell of every cube, from the newest document that holds it.
 
     ``cells`` has ``source, doc_id, moment, table_id, dims, codes, value``;
     documents may list dimensions in any order.  Ties take the greatest value,
     nulls last.  ``n_docs`` counts the documents with the cell, ``n_values``
     their distinct values, null as one.  All three aggregates group by the cell
-    first, so rows are shuffled once.
+    first, so rows are shuffled once.  ``rows`` is the number of cells, if known.
     """
     pairs = F.array_sort(F.arrays_zip("dims", "codes"))
     cell = ["table_id", "dims", "codes"]
-    keyed = (cells.withColumn("pairs", pairs)
-             .withColumns({"dims": F.col("pairs.dims"), "codes": F.col("pairs.codes")}).repartition(*cell))
+    keyed = dealt(cells.withColumn("pairs", pairs)
+                  .withColumns({"dims": F.col("pairs.dims"), "codes": F.col("pairs.codes")}), *cell, rows=rows)
     newest = F.max(F.struct("moment", "value")).alias("newest")
     held = keyed.groupBy(*cell, "source", "doc_id").agg(newest)
     values = held.groupBy(*cell, F.col("newest.value").alias("value")).agg(F.max("newest").alias("newest"), F.count("*").alias("n"))

@@ -16,7 +16,7 @@ from cubeframe.plans.ingest import readable
 from cubeframe.session import saved, shared_folder
 from cubeframe.sources.cells import DIMS, read_cells
 from cubeframe.sources.jsonstat import decode_replies
-from cubeframe.sources.positions import cell_rows
+from cubeframe.sources.positions import cell_count, cell_rows
 from cubeframe.sources.px import decode_px
 from cubeframe.sources.tables import read_table
 
@@ -38,23 +38,23 @@ def reply_table(spark: SparkSession, tables_dir: str, out_dir: str | None = None
     return spark.read.schema(table.schema).parquet(f"{out_dir}/table")
 
 
-def published_cells(spark: SparkSession, tables_dir: str, out_dir: str) -> DataFrame:
+def published_cells(spark: SparkSession, tables_dir: str, out_dir: str) -> tuple[DataFrame, int]:
     """Cells of all replies and releases saved for the cubes: ``source, doc_id,
-    table_id, moment, dims, codes, value``; unreadable documents go to
-    ``<out_dir>/quarantine``."""
+    table_id, moment, dims, codes, value``, and their number; unreadable
+    documents go to ``<out_dir>/quarantine``."""
     replies = readable(decode_replies(read_table(spark, tables_dir, "cube_replies")), f"{out_dir}/quarantine/replies")
     releases = readable(decode_px(read_table(spark, tables_dir, "cube_px")), f"{out_dir}/quarantine/px")
     parts = [cell_rows(documents, key, "table_id", moment).select(
         F.lit(source).alias("source"), F.col(key).alias("doc_id"), "table_id", F.col(moment).alias("moment"),
         "dims", "codes", "value")
         for source, documents, key, moment in (("reply", replies, "reply_id", "fetched_at"), ("px", releases, "file_id", "released_at"))]
-    return parts[0].unionByName(parts[1])
+    return parts[0].unionByName(parts[1]), cell_count(replies) + cell_count(releases)
 
 
 def assembled_cubes(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Every cube rebuilt from the documents saved for it, written to ``<out_dir>/cubes``."""
     out_dir = out_dir or shared_folder(spark, "assembled", tables_dir)
-    cubes = ops.newest_cells(published_cells(spark, tables_dir, out_dir))
+    cubes = ops.newest_cells(*published_cells(spark, tables_dir, out_dir))
     cubes.write.mode("overwrite").parquet(f"{out_dir}/cubes")
     return spark.read.schema(cubes.schema).parquet(f"{out_dir}/cubes")
 
@@ -66,7 +66,7 @@ def reconciled(spark: SparkSession, tables_dir: str, out_dir: str | None = None)
     document.
     """
     out_dir = out_dir or shared_folder(spark, "reconciled", tables_dir)
-    cells = published_cells(spark, tables_dir, out_dir)
+    cells, _ = published_cells(spark, tables_dir, out_dir)
     coordinates = cells.select("source", "doc_id", "table_id", "moment", "value",
                                *[ops.code_of(d).alias(d) for d in (*DIMS, "time")])
     differs = ~F.col("published").eqNullSafe(F.col("expected"))

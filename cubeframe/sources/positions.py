@@ -27,6 +27,11 @@ def with_strides(dims: str) -> F.Column:
         'codes', d.codes, 'labels', d.labels))""")
 
 
+def cell_count(documents: DataFrame) -> int:
+    """Cells of all documents, without making a row of any."""
+    return documents.agg(F.sum(F.size("entries"))).first()[0] or 0
+
+
 def cell_rows(documents: DataFrame, *columns: str) -> DataFrame:
     """One row per document and cell: ``columns, pos, dims, codes, labels, value``.
 

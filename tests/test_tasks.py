@@ -8,8 +8,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from cubeframe import session
-from cubeframe.operators import audit
+from cubeframe.operators import audit, published
 from cubeframe.sources.cells import current_cells
+from cubeframe.sources.positions import cell_count, cell_rows
 from cubeframe.sources.tables import SCHEMAS
 
 DAY = dt.datetime(2026, 1, 1)
@@ -42,3 +43,22 @@ def test_current_cells_and_stored_totals(spark, small_tasks):
     current = current_cells(loads(spark))
     assert tasks(current) > 10 and {row.value for row in current.collect()} == {2.0}
     assert audit.totals_check(current.withColumn("value", F.when(F.col("gender") == "T", 5.0).otherwise(F.col("value")))).count() == 200
+
+
+def documents(spark, n: int = 60):
+    """Decoded files of one cube with 10 cells each."""
+    codes = "transform(sequence(0, 9), i -> string(i))"
+    files = spark.range(n).selectExpr(
+        "id AS file_id", "'XXEST1' AS table_id", "1 AS n_stub", "timestamp_seconds(id) AS moment",
+        f"array(named_struct('dim', 'age', 'size', 10L, 'stride', 1L, 'codes', {codes}, 'labels', {codes})) AS dims",
+        "transform(sequence(0, 9), i -> named_struct('pos', bigint(i), 'value', double(id))) AS entries")
+    return files.localCheckpoint()  # else Spark takes what is equal in all files for constants and groups without it
+
+
+def test_assembled_cells(spark, small_tasks):
+    files = documents(spark)
+    parts = cell_rows(files, "file_id", "table_id", "moment").select(
+        F.lit("px").alias("source"), F.col("file_id").alias("doc_id"), "table_id", "moment", "dims",
+        F.array(F.concat(F.get("codes", F.lit(0)), F.lit("-"), F.col("file_id") % 30)).alias("codes"), "value")
+    cubes = published.newest_cells(parts, cell_count(files))
+    assert tasks(cubes) > 10 and cubes.count() == 300 and cubes.agg(F.min("value")).first()[0] == 30.0
