@@ -12,6 +12,7 @@ from cubeframe.operators import audit, published
 from cubeframe.sources.cells import current_cells
 from cubeframe.sources.positions import cell_count, cell_rows
 from cubeframe.sources.tables import SCHEMAS
+from cubeframe.streaming import upsert
 
 DAY = dt.datetime(2026, 1, 1)
 
@@ -45,6 +46,13 @@ def test_current_cells_and_stored_totals(spark, small_tasks):
     assert audit.totals_check(current.withColumn("value", F.when(F.col("gender") == "T", 5.0).otherwise(F.col("value")))).count() == 200
 
 
+def test_streamed_batches(spark, small_tasks, tmp_path):
+    loads(spark).write.parquet(f"{tmp_path}/cube_cells.parquet")
+    table = upsert.stream_upsert(spark, str(tmp_path), f"{tmp_path}/out")
+    assert tasks(table) > 10 and table.count() == 400
+    assert len(list((tmp_path / "out/changes/batch_id=0").glob("part-*"))) > 10
+
+
 def documents(spark, n: int = 60):
     """Decoded files of one cube with 10 cells each."""
     codes = "transform(sequence(0, 9), i -> string(i))"
