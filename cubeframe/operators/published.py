@@ -16,6 +16,7 @@ from cubeframe.functions import formatting as fmt
 from cubeframe.operators.audit import infer_types
 from cubeframe.session import dealt
 from cubeframe.sources.cells import DIMS
+from cubeframe.sources.positions import cell_count
 
 TOTAL = "T"
 
@@ -106,8 +107,10 @@ def file_tables(files: DataFrame, digits: int = 7) -> DataFrame:
     Rows are the members of the first stub dimension, columns the combinations
     of heading members, both in the file's order.  Further stub dimensions are
     eliminated: only the total counts if there is one, else all members are
-    added.  A column shares one number of decimals.
+    added.  A column shares one number of decimals.  A file's cells stay in one
+    task, and the tasks are as many as all cells ask for.
     """
+    files = dealt(files, "file_id", rows=cell_count(files))
     one = "named_struct('size', 1L, 'stride', 1L, 'labels', CAST(array(NULL) AS array<string>))"
     at = "int((e.pos div d.stride) % d.size)"
     place = F.expr(f"""transform(filter(entries, e -> forall(slice(dims, 2, greatest(n_stub - 1, 0)),

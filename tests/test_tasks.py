@@ -63,6 +63,11 @@ def documents(spark, n: int = 60):
     return files.localCheckpoint()  # else Spark takes what is equal in all files for constants and groups without it
 
 
+def test_tables_of_files(spark, small_tasks):
+    table = published.file_tables(documents(spark))
+    assert tasks(table) > 10 and table.count() == 600
+
+
 def test_assembled_cells(spark, small_tasks):
     files = documents(spark)
     parts = cell_rows(files, "file_id", "table_id", "moment").select(
