@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from cubeframe import session
 from cubeframe.operators import audit, published
+from cubeframe.plans import cells
 from cubeframe.sources.cells import current_cells
 from cubeframe.sources.positions import cell_count, cell_rows
 from cubeframe.sources.tables import SCHEMAS
@@ -53,6 +54,12 @@ def test_streamed_batches(spark, small_tasks, tmp_path):
     assert len(list((tmp_path / "out/changes/batch_id=0").glob("part-*"))) > 10
 
 
+def test_extracts(spark, small_tasks, tmp_path):
+    loads(spark).write.parquet(f"{tmp_path}/cube_cells.parquet")
+    assert cells.extracts_union(spark, str(tmp_path), f"{tmp_path}/out").count() == 400
+    assert len(list((tmp_path / "out").glob("dims=*/part-*"))) > 10
+
+
 def documents(spark, n: int = 60):
     """Decoded files of one cube with 10 cells each."""
     codes = "transform(sequence(0, 9), i -> string(i))"
