@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cubeframe.sources.positions import cell_rows
+from cubeframe.sources.positions import member_rows
 
 DATASET_TYPE = (
     "struct<id array<string>, size array<long>, value variant, "
@@ -27,8 +27,7 @@ DATASET_TYPE = (
 )
 
 
-def _first_dataset(payload: F.Column) -> F.Column:
-    keys = F.expr("json_object_keys(payload)")
+def _first_dataset(payload: F.Column, keys: F.Column) -> F.Column:
     single = F.array_contains(keys, "id") | F.array_contains(keys, "dimension")
     path = F.concat(F.lit("$['"), F.element_at(keys, 1), F.lit("']"))
     return F.when(single, payload).otherwise(F.call_function("get_json_object", payload, path))
@@ -50,8 +49,9 @@ def parse_replies(replies: DataFrame) -> DataFrame:
 
     A reply is not ok when it does not parse or lacks ``id`` or ``size``.
     """
-    ds = F.from_json(_first_dataset(F.col("payload")), DATASET_TYPE)
-    parsed = replies.withColumn("_ds", F.when(F.expr("try_parse_json(payload)").isNotNull(), ds))
+    ds = F.from_json(_first_dataset(F.col("payload"), F.col("_keys")), DATASET_TYPE)
+    keyed = replies.withColumn("_keys", F.expr("json_object_keys(payload)"))
+    parsed = keyed.withColumn("_ds", F.when(F.expr("try_parse_json(payload)").isNotNull(), ds))
     ok = (F.col("_ds").isNotNull() & F.col("_ds.id").isNotNull() & F.col("_ds.size").isNotNull()
           & (F.size("_ds.id") == F.size("_ds.size")))
     return parsed.withColumn("ok", F.coalesce(ok, F.lit(False)))
@@ -113,14 +113,12 @@ def decode_replies(replies: DataFrame) -> DataFrame:
     listed positions.  Unparsable replies have neither; the other columns stay.
     """
     value = F.col("_ds.value")
-    kind = F.schema_of_variant(value)
     dense = F.try_variant_get(value, "$", "array<double>")
     sparse = F.try_variant_get(value, "$", "map<string,double>")
-    entries = (F.when(kind.startswith("ARRAY"),
-                      F.transform(dense, lambda v, i: F.struct(i.cast("long").alias("pos"), v.alias("value"))))
-               .when(kind.startswith("OBJECT"),
-                     F.transform(F.map_entries(sparse), lambda e: F.struct(
-                         e["key"].cast("long").alias("pos"), e["value"].alias("value")))))
+    # Only an array is read as dense values and only an object as sparse ones.
+    entries = F.coalesce(
+        F.transform(dense, lambda v, i: F.struct(i.cast("long").alias("pos"), v.alias("value"))),
+        F.transform(F.map_entries(sparse), lambda e: F.struct(e["key"].cast("long").alias("pos"), e["value"].alias("value"))))
     dims = F.transform(_dimensions(F.col("_ds")), lambda d: F.struct(
         d["dim"].alias("dim"), d["size"].alias("size"), d["stride"].alias("stride"), d["codes"].alias("codes"),
         F.transform(d["codes"], lambda code: d["labels"][code]).alias("labels")))
@@ -131,8 +129,4 @@ def decode_replies(replies: DataFrame) -> DataFrame:
 
 def jsonstat_cells(decoded: DataFrame) -> DataFrame:
     """Long cells ``reply_id, table_id, pos, dim, code, label, value`` of decoded replies."""
-    members = F.explode(F.arrays_zip("dims", "codes", "labels")).alias("m")
-    return (cell_rows(decoded.filter("ok"), "reply_id", "table_id")
-            .select("reply_id", "table_id", "pos", members, "value")
-            .select("reply_id", "table_id", "pos", F.col("m.dims").alias("dim"), F.col("m.codes").alias("code"),
-                    F.col("m.labels").alias("label"), "value"))
+    return member_rows(decoded.filter("ok"), "reply_id", "table_id")

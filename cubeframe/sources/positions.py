@@ -32,6 +32,24 @@ def cell_count(documents: DataFrame) -> int:
     return documents.agg(F.sum(F.size("entries"))).first()[0] or 0
 
 
+def member_of(dim: str, member: str) -> str:
+    """SQL for a cell's code or label (``member``) in ``dim``, from its ``pos``.
+
+    It has no lambda, so Spark compiles it; cells are many more than documents.
+    """
+    at = f"int((pos div {dim}.stride) % {dim}.size)"
+    code = f"get({dim}.codes, {at})"
+    return code if member == "code" else f"coalesce(get({dim}.labels, {at}), {code})"
+
+
+def member_rows(documents: DataFrame, *columns: str) -> DataFrame:
+    """One row per document, cell and dimension: ``columns, pos, dim, code, label, value``."""
+    return (documents.select(*columns, "dims", F.explode("entries").alias("entry"))
+            .select(*columns, "entry.pos", "entry.value", F.explode("dims").alias("d"))
+            .select(*columns, "pos", "d.dim", F.expr(member_of("d", "code")).alias("code"),
+                    F.expr(member_of("d", "label")).alias("label"), "value"))
+
+
 def cell_rows(documents: DataFrame, *columns: str) -> DataFrame:
     """One row per document and cell: ``columns, pos, dims, codes, labels, value``.
 

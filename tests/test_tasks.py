@@ -11,6 +11,7 @@ from cubeframe import session
 from cubeframe.operators import audit, published
 from cubeframe.plans import cells
 from cubeframe.sources.cells import current_cells
+from cubeframe.sources.jsonstat import jsonstat_cells
 from cubeframe.sources.positions import cell_count, cell_rows
 from cubeframe.sources.tables import SCHEMAS
 from cubeframe.streaming import upsert
@@ -82,3 +83,13 @@ def test_assembled_cells(spark, small_tasks):
         F.array(F.concat(F.get("codes", F.lit(0)), F.lit("-"), F.col("file_id") % 30)).alias("codes"), "value")
     cubes = published.newest_cells(parts, cell_count(files))
     assert tasks(cubes) > 10 and cubes.count() == 300 and cubes.agg(F.min("value")).first()[0] == 30.0
+
+
+def interpreted(df) -> bool:
+    """Whether a lambda runs for the frame's rows; Spark doesn't compile those."""
+    return "lambda" in df._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_cells_of_replies_are_compiled(spark):
+    found = jsonstat_cells(documents(spark).selectExpr("file_id AS reply_id", "table_id", "dims", "entries", "true AS ok"))
+    assert not interpreted(found) and found.filter("code = label AND code = string(pos)").count() == 600
