@@ -16,7 +16,7 @@ from cubeframe.functions import formatting as fmt
 from cubeframe.operators.audit import infer_types
 from cubeframe.session import dealt
 from cubeframe.sources.cells import DIMS
-from cubeframe.sources.positions import cell_count
+from cubeframe.sources.positions import cell_count, member_of
 
 TOTAL = "T"
 
@@ -26,20 +26,27 @@ def code_of(dim: str, shown: str = "codes") -> Column:
     return F.get(F.col(shown), (F.array_position("dims", dim) - 1).cast("int"))
 
 
-def dimension_columns(cells: DataFrame, by_code: Collection[str] = ()) -> tuple[DataFrame, list[str]]:
-    """Cells with a column for every dimension that any of them has.
+def dimension_columns(documents: DataFrame, *columns: str, by_code: Collection[str] = ()) -> tuple[DataFrame, list[str]]:
+    """Cells of decoded documents, ``columns, pos, value`` and a column for every
+    dimension that any of them has.
 
     Columns show labels, or codes for the dimensions in ``by_code``.  Returns
     the columns' names as well, sorted.  As many dimensions as columns of a
-    pivot are allowed.
+    pivot are allowed.  Each document looks up its dimensions once, not once for
+    every cell.
     """
-    most = int(cells.sparkSession.conf.get("spark.sql.pivotMaxValues"))
-    found = cells.select("dims").distinct().select(F.explode("dims").alias("dim")).distinct().orderBy("dim").limit(most + 1)
+    most = int(documents.sparkSession.conf.get("spark.sql.pivotMaxValues"))
+    found = (documents.filter(F.size("entries") > 0).select(F.explode("dims.dim").alias("dim")).distinct()
+             .orderBy("dim").limit(most + 1))
     names = [row["dim"] for row in found.collect()]
     if len(names) > most:
         raise ValueError(f"more dimensions than spark.sql.pivotMaxValues allows ({most})")
-    wide = {name: code_of(name, "codes" if name in by_code else "labels") for name in names}
-    return cells.withColumns(wide), names
+    own = [F.get("dims", (F.array_position("dims.dim", name) - 1).cast("int")).alias(f"_dim{i}") for i, name in enumerate(names)]
+    cells = (documents.select(*columns, "entries", *own)
+             .select(*columns, *[f"_dim{i}" for i in range(len(names))], F.explode("entries").alias("_entry"))
+             .withColumns({"pos": F.col("_entry.pos"), "value": F.col("_entry.value")}))
+    wide = [F.expr(member_of(f"_dim{i}", "code" if name in by_code else "label")).alias(name) for i, name in enumerate(names)]
+    return cells.select(*columns, "pos", *wide, "value"), names
 
 
 def typed(table: DataFrame, columns: Sequence[str], text: Collection[str] = ()) -> DataFrame:

@@ -30,7 +30,7 @@ def reply_table(spark: SparkSession, tables_dir: str, out_dir: str | None = None
     """
     out_dir = out_dir or shared_folder(spark, "replies", tables_dir)
     replies = readable(decode_replies(read_table(spark, tables_dir, "jsonstat_replies")), f"{out_dir}/quarantine")
-    wide, dims = ops.dimension_columns(cell_rows(replies, "reply_id", "table_id"), by_code=["age"])
+    wide, dims = ops.dimension_columns(replies, "reply_id", "table_id", by_code=["age"])
     table = ops.typed(wide, dims, text=["time"])
     ordered = [d for d in (*DIMS, "time") if d in dims] + [d for d in dims if d not in (*DIMS, "time")]
     table = table.select("reply_id", "table_id", "pos", *[F.col(f"`{d}`") for d in ordered], "value")

@@ -93,3 +93,8 @@ def interpreted(df) -> bool:
 def test_cells_of_replies_are_compiled(spark):
     found = jsonstat_cells(documents(spark).selectExpr("file_id AS reply_id", "table_id", "dims", "entries", "true AS ok"))
     assert not interpreted(found) and found.filter("code = label AND code = string(pos)").count() == 600
+
+
+def test_reply_columns_are_compiled(spark):
+    wide, names = published.dimension_columns(documents(spark), "file_id")
+    assert names == ["age"] and not interpreted(wide) and wide.filter("age = string(pos)").count() == 600
