@@ -6,6 +6,7 @@ import os
 
 import pytest
 
+from cubeframe import session
 from cubeframe.session import intermediate_tables, saved
 
 
@@ -30,3 +31,11 @@ def test_tables_go_after_an_error_as_well(spark):
         place = folder(saved(spark.range(2), "e"))
         1 / 0
     assert not os.path.exists(place)
+
+
+def test_large_tables_are_shuffled_unsorted(spark, monkeypatch):
+    """Shuffles to more than 200 tasks hold a scan task's rows in memory."""
+    monkeypatch.setattr(session, "TASK_ROWS", 2)
+    assert session.dealt(spark.range(800), "id").rdd.getNumPartitions() == 200
+    monkeypatch.setattr(session, "MOST_ROWS", 3)
+    assert session.dealt(spark.range(800), "id").rdd.getNumPartitions() == 267
