@@ -61,6 +61,14 @@ def test_extracts(spark, small_tasks, tmp_path):
     assert len(list((tmp_path / "out").glob("dims=*/part-*"))) > 10
 
 
+def test_extracts_are_shuffled_unsorted(spark, monkeypatch, tmp_path):
+    """No more tasks write extracts than a shuffle can reach without sorting what it reads."""
+    monkeypatch.setattr(session, "TASK_ROWS", 2)
+    loads(spark).write.parquet(f"{tmp_path}/cube_cells.parquet")
+    assert cells.extracts_union(spark, str(tmp_path), f"{tmp_path}/out").count() == 400
+    assert max(int(file.name.split("-")[1]) for file in (tmp_path / "out").glob("dims=*/part-*")) < 200
+
+
 def documents(spark, n: int = 60):
     """Decoded files of one cube with 10 cells each."""
     codes = "transform(sequence(0, 9), i -> string(i))"
