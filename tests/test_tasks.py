@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cubeframe import session
-from cubeframe.operators import audit, published
+from cubeframe.operators import audit, outdated, published
 from cubeframe.plans import cells
 from cubeframe.sources.cells import current_cells
 from cubeframe.sources.jsonstat import jsonstat_cells
@@ -69,6 +69,19 @@ def test_extracts_are_shuffled_unsorted(spark, monkeypatch, tmp_path):
     assert max(int(file.name.split("-")[1]) for file in (tmp_path / "out").glob("dims=*/part-*")) < 200
 
 
+def test_versions_of_cells(spark, small_tasks):
+    versions = outdated.cell_versions(loads(spark))
+    assert tasks(versions) > 10 and versions.filter("until IS NULL").count() == 400
+
+
+def test_moments_before(spark):
+    """Repeated moments, none, and as many as a batch can have."""
+    rows = spark.sql("SELECT explode(array(array(), array(3, 5, 5, 9), sequence(1, 1024))) AS moments").crossJoin(
+        spark.sql("SELECT explode(array(0, 3, 5, 6, 1024, 2000)) AS at"))
+    found = rows.select("moments", "at", outdated.moments_before("at").alias("n")).collect()
+    assert len(found) == 18 and all(row.n == sum(m < row["at"] for m in row.moments) for row in found)
+
+
 def documents(spark, n: int = 60):
     """Decoded files of one cube with 10 cells each."""
     codes = "transform(sequence(0, 9), i -> string(i))"
