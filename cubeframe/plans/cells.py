@@ -79,8 +79,8 @@ def extracts_union(spark: SparkSession, tables_dir: str, out_dir: str | None = N
     t = CubeTables(spark, tables_dir)
     out_dir = out_dir or shared_folder(spark, "extracts_current", tables_dir)
     used = F.concat_ws("-", *[F.when(F.col(f"uses_{d}"), F.lit(d)) for d in DIMS], F.lit("time"))
-    current = t.current.select("table_id", *DIMS, "time", "value").join(
-        t.profile.select("table_id", used.alias("dims")), "table_id")
+    current = current_cells(t.cells, t.profile.select("table_id", used.alias("dims"))).select(
+        "table_id", *DIMS, "time", "value", "dims")
     current.write.mode("overwrite").partitionBy("dims").parquet(out_dir)
     written = spark.read.schema(current.schema).parquet(out_dir)
     sets = [dims for n in range(len(DIMS) + 1) for dims in combinations(DIMS, n)]

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from cubeframe import session
@@ -69,6 +70,21 @@ def test_extracts_are_shuffled_unsorted(spark, monkeypatch, tmp_path):
     assert max(int(file.name.split("-")[1]) for file in (tmp_path / "out").glob("dims=*/part-*")) < 200
 
 
+def test_extracts_are_sorted_once(spark, monkeypatch, tmp_path):
+    """A second sort would hold all rows of a task in memory beside the first."""
+    plans, partition = [], DataFrameWriter.partitionBy
+
+    def watched(writer, *columns):
+        needed = writer._df.sortWithinPartitions(*columns)  # the order in which Spark writes partitioned files
+        plans.append(needed._jdf.queryExecution().executedPlan().toString())
+        return partition(writer, *columns)
+
+    monkeypatch.setattr(DataFrameWriter, "partitionBy", watched)
+    loads(spark).write.parquet(f"{tmp_path}/cube_cells.parquet")
+    assert cells.extracts_union(spark, str(tmp_path), f"{tmp_path}/out").count() == 400
+    assert [plan.count(" Sort [") for plan in plans] == [1]
+
+
 def test_versions_of_cells(spark, small_tasks):
     versions = outdated.cell_versions(loads(spark))
     assert tasks(versions) > 10 and versions.filter("until IS NULL").count() == 400
